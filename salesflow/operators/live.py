@@ -36,7 +36,7 @@ def latest_per_store(windows_flat: DataFrame) -> DataFrame:
     named = windows_flat.where(F.col("store_name") != "")
     per_window = (
         named.groupBy("store_name", "window_end")
-        .agg(F.sum("total_sales").alias("total_sales"))
+        .agg(F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"))
         .where(F.col("total_sales").isNotNull())
     )
     latest = per_window.groupBy("store_name").agg(

@@ -108,7 +108,7 @@ def stage_warehouse(spark: SparkSession, tables: dict[str, DataFrame]) -> Parque
         df.write.parquet(store.path(name))
     for spec in WAREHOUSE_TABLES:
         if spec.name not in tables:
-            store.create(spec, known_absent=True)
+            store.create(spec)
     return store
 
 

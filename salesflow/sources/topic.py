@@ -73,3 +73,19 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         .load(source.path)
     )
     return _normalize(stream, source.format)
+
+
+def write_messages(
+    messages: DataFrame, target: str, format: str = "text", options: dict[str, str] | None = None
+) -> None:
+    """Publish one unkeyed message per row of ``messages`` (column ``value``).
+
+    ``format="kafka"`` writes to the topic named in ``options["topic"]``
+    (with ``kafka.bootstrap.servers``); any file format writes to the folder
+    ``target``, one message per line for ``text``.
+    """
+    values = messages.select("value")
+    if format == "kafka":
+        values.write.format("kafka").options(**(options or {})).save()
+        return
+    values.write.format(format).options(**(options or {})).mode("append").save(target)

@@ -48,12 +48,15 @@ class ParquetWarehouse:
     def append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").parquet(self.path(table))
 
-    def create(self, spec: TableSpec, known_absent: bool = False) -> None:
-        """Create an empty table with the declared schema (no-op if present)."""
-        if known_absent or not self.exists(spec.name):
-            self.spark.createDataFrame([], spec.schema).write.mode("append").parquet(
-                self.path(spec.name)
-            )
+    def create(self, spec: TableSpec) -> None:
+        """Declare a table with its schema.
+
+        Appends an empty frame: the folder then exists with the declared
+        schema, and calling it on an existing table adds no rows.
+        """
+        self.spark.createDataFrame([], spec.schema).write.mode("append").parquet(
+            self.path(spec.name)
+        )
 
 
 @dataclass
