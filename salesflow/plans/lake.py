@@ -160,3 +160,174 @@ def lake_store_daily_forecast(
     """Each store's daily revenue forecast for the coming weeks."""
     inp = Inputs(spark, folder)
     return forecast.forecast_daily_revenue(kept_lines(spark, folder), inp.stores(), horizon_days)
+
+
+# --- Reference SQL ---------------------------------------------------------------
+# Independent statements of what the queries above return, in DuckDB SQL over
+# the folder's tables registered as views under their own names.  The tests
+# run them next to the Spark plans and compare the results row for row.
+
+KEPT_LINES_SQL = """
+SELECT transaction_id, sale_timestamp, store_id, store_name, city, customer_id,
+       product_id, product_name, category, quantity, unit_price, line_item_total
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id, product_id
+    ORDER BY sale_timestamp ASC NULLS LAST, quantity ASC NULLS LAST,
+             unit_price ASC NULLS LAST, store_id ASC NULLS LAST,
+             customer_id ASC NULLS LAST, line_item_total ASC NULLS LAST,
+             store_name ASC NULLS LAST, city ASC NULLS LAST,
+             product_name ASC NULLS LAST, category ASC NULLS LAST) AS rn
+  FROM lake_sales)
+WHERE rn = 1
+"""
+
+FACT_ROWS_SQL = f"""
+WITH kept AS ({KEPT_LINES_SQL})
+SELECT transaction_id AS sale_id,
+       CAST(strftime(timezone('UTC', sale_timestamp), '%Y%m%d') AS INTEGER) AS date_key,
+       store_id, product_id, customer_id, quantity AS quantity_sold, unit_price,
+       line_item_total AS total_amount
+FROM kept
+"""
+
+NEW_DIM_DATES_SQL = f"""
+WITH kept AS ({KEPT_LINES_SQL}),
+d AS (SELECT DISTINCT CAST(timezone('UTC', sale_timestamp) AS DATE) AS full_date
+      FROM kept WHERE sale_timestamp IS NOT NULL)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_key, full_date,
+       dayname(full_date) AS day_of_week, monthname(full_date) AS month,
+       CAST(year(full_date) AS INTEGER) AS year
+FROM d
+WHERE NOT EXISTS (SELECT 1 FROM wh_dates w
+                  WHERE w.date_key = CAST(strftime(d.full_date, '%Y%m%d') AS INTEGER))
+"""
+
+# The scheduled load date: the first Monday after the newest kept sale date.
+NEW_DIM_CUSTOMERS_SQL = f"""
+WITH kept AS ({KEPT_LINES_SQL}),
+last AS (SELECT max(CAST(timezone('UTC', sale_timestamp) AS DATE)) AS d FROM kept),
+load AS (SELECT CAST(d + CAST(8 - isodow(d) AS INTEGER) AS DATE) AS load_date FROM last)
+SELECT DISTINCT k.customer_id, (SELECT load_date FROM load) AS join_date
+FROM kept k
+WHERE k.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM wh_customers c WHERE c.customer_id = k.customer_id)
+"""
+
+NEW_FACT_ROWS_SQL = f"""
+WITH facts AS ({FACT_ROWS_SQL})
+SELECT * FROM facts f
+WHERE NOT EXISTS (SELECT 1 FROM wh_facts w
+                  WHERE w.sale_id IS NOT DISTINCT FROM f.sale_id
+                    AND w.product_id IS NOT DISTINCT FROM f.product_id)
+"""
+
+NEW_FACTS_BY_SALE_ID_SQL = f"""
+WITH facts AS ({FACT_ROWS_SQL})
+SELECT * FROM facts f
+WHERE NOT EXISTS (SELECT 1 FROM wh_facts w WHERE w.sale_id = f.sale_id)
+"""
+
+_CONFORM_REASON_SQL = """
+CASE WHEN length(sale_id) > 255 THEN 'sale_id_length'
+     WHEN length(customer_id) > 255 THEN 'customer_id_length'
+     WHEN abs(unit_price) > 99999999.99 THEN 'unit_price_range'
+     WHEN abs(total_amount) > 99999999.99 THEN 'total_amount_range' END
+"""
+
+CONFORM_FACTS_SQL = f"""
+WITH new AS ({NEW_FACT_ROWS_SQL})
+SELECT sale_id, product_id,
+       CASE WHEN abs(total_amount) <= 99999999.99 THEN CAST(total_amount AS DECIMAL(10,2)) END
+         AS total_amount,
+       {_CONFORM_REASON_SQL} AS reason
+FROM new
+"""
+
+_REJECT_REASON_SQL = f"""
+CASE WHEN sale_id IS NULL THEN 'null_sale_id'
+     WHEN store_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM store_dim s WHERE s.store_id = n.store_id)
+       THEN 'unknown_store'
+     WHEN product_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM product_dim p WHERE p.product_id = n.product_id)
+       THEN 'unknown_product'
+     ELSE {_CONFORM_REASON_SQL} END
+"""
+
+FACT_LOAD_REJECTS_SQL = f"""
+WITH new AS ({NEW_FACT_ROWS_SQL}),
+flagged AS (SELECT sale_id, product_id, store_id, {_REJECT_REASON_SQL} AS reason FROM new n)
+SELECT * FROM flagged WHERE reason IS NOT NULL
+"""
+
+WAREHOUSE_LOAD_REPORT_SQL = f"""
+WITH kept AS ({KEPT_LINES_SQL}),
+n AS (SELECT (SELECT count(*) FROM kept) AS rows_read,
+             (SELECT count(*) FROM ({NEW_DIM_DATES_SQL})) AS dates,
+             (SELECT count(*) FROM ({NEW_DIM_CUSTOMERS_SQL})) AS customers,
+             (SELECT count(*) FROM ({NEW_FACT_ROWS_SQL})) AS facts,
+             (SELECT count(*) FROM ({FACT_LOAD_REJECTS_SQL})) AS rejects)
+SELECT 'dim_date' AS table_name, rows_read, dates AS rows_inserted, 0 AS rows_rejected FROM n
+UNION ALL SELECT 'dim_customers', rows_read, customers, 0 FROM n
+UNION ALL SELECT 'fact_sales', rows_read, facts - rejects, rejects FROM n
+"""
+
+LAKE_MINUTE_SALES_SQL = """
+SELECT date_trunc('minute', timezone('UTC', sale_timestamp)) AS window_start,
+       date_trunc('minute', timezone('UTC', sale_timestamp)) + INTERVAL 1 MINUTE AS window_end,
+       store_name, city, sum(line_item_total) AS total_sales
+FROM lake_sales
+WHERE sale_timestamp IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+ASSEMBLED_BASKETS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM lake_sales)
+SELECT transaction_id, sale_timestamp, store_id, customer_id,
+       list({'product_id': product_id, 'quantity': quantity, 'unit_price': unit_price}
+            ORDER BY product_id ASC NULLS FIRST, quantity ASC NULLS FIRST,
+                     unit_price ASC NULLS FIRST) AS items,
+       CAST(count(*) AS INTEGER) AS n_items,
+       CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(18,2)) AS total_amount
+FROM d
+GROUP BY transaction_id, sale_timestamp, store_id, customer_id
+"""
+
+SILVER_BY_SALE_DATE_SQL = """
+SELECT *, CAST(timezone('UTC', sale_timestamp) AS DATE) AS sale_date FROM lake_sales
+"""
+
+HOURLY_SALES_PROFILE_SQL = f"""
+WITH kept AS ({KEPT_LINES_SQL})
+SELECT store_id, CAST(hour(timezone('UTC', sale_timestamp)) AS INTEGER) AS hour,
+       count(DISTINCT transaction_id) AS n_transactions, count(*) AS n_lines,
+       CAST(coalesce(sum(line_item_total), 0) AS DECIMAL(28,2)) AS revenue
+FROM kept WHERE sale_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH kept AS ({KEPT_LINES_SQL}),
+b AS (SELECT transaction_id, min(store_id) AS store_id,
+             count(DISTINCT product_id) AS n_items
+      FROM kept WHERE transaction_id IS NOT NULL GROUP BY 1)
+SELECT store_id, n_items, count(*) AS n_baskets FROM b GROUP BY 1, 2
+"""
+
+LIVE_VS_GOLD_SQL = f"""
+WITH kept AS ({KEPT_LINES_SQL}),
+raw AS (SELECT CAST(timezone('UTC', sale_timestamp) AS DATE) AS sale_date, store_id,
+               coalesce(sum(line_item_total), 0) AS raw_total, count(*) AS n
+        FROM lake_sales WHERE sale_timestamp IS NOT NULL GROUP BY 1, 2),
+ded AS (SELECT CAST(timezone('UTC', sale_timestamp) AS DATE) AS sale_date, store_id,
+               coalesce(sum(line_item_total), 0) AS dedup_total, count(*) AS n
+        FROM kept WHERE sale_timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT r.sale_date, r.store_id,
+       CAST(r.raw_total AS DECIMAL(28,2)) AS raw_total,
+       CAST(coalesce(d.dedup_total, 0) AS DECIMAL(28,2)) AS dedup_total,
+       CAST(r.raw_total - coalesce(d.dedup_total, 0) AS DECIMAL(29,2)) AS difference,
+       r.n - coalesce(d.n, 0) AS extra_rows
+FROM raw r LEFT JOIN ded d
+  ON r.sale_date = d.sale_date AND r.store_id IS NOT DISTINCT FROM d.store_id
+"""
