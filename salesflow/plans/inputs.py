@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.session import use_utc
-from salesflow.sources.tables import read_table, table_path
+from salesflow.sources.tables import read_table
 from salesflow.sources.topic import TopicSource, read_topic
 
 
@@ -26,7 +26,9 @@ class Inputs:
 
     @property
     def topic_source(self) -> TopicSource:
-        return TopicSource(format="parquet", path=table_path(self.folder, "pos_messages"))
+        # A glob ({name}) rather than the plain path: the streaming file source
+        # then accepts the archive whether it is one file or a folder of parts.
+        return TopicSource(format="parquet", path=f"{self.folder.rstrip('/')}/{{pos_messages.parquet}}")
 
     def topic(self) -> DataFrame:
         return read_topic(self.spark, self.topic_source)
