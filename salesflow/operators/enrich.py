@@ -31,17 +31,28 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     return F.broadcast(dim) if n <= max_rows else dim
 
 
-def require_unique_ids(dim: DataFrame, key: str, name: str, show: int = 20) -> None:
-    """Fail, naming the ids, when ``key`` repeats in ``dim``.
+def require_unique_ids(dim: DataFrame, key: str, name: str, show: int = 20) -> int:
+    """Fail, naming the ids, when ``key`` repeats in ``dim``; return its rows.
 
     A repeated id would multiply every sale line of that id in the join.
+    One aggregate job answers both questions (row count, any repeat); the
+    offending ids are listed only when there are some.
     """
-    repeated = (
-        dim.groupBy(key).count().where(F.col("count") > 1).orderBy(key).limit(show).collect()
-    )
-    if repeated:
-        ids = ", ".join(f"{r[key]} ({r['count']} rows)" for r in repeated)
+    per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    stats = per_key.agg(F.sum("n").alias("rows"), F.max("n").alias("most")).first()
+    if stats["most"] is not None and stats["most"] > 1:
+        repeated = per_key.where(F.col("n") > 1).orderBy(key).limit(show).collect()
+        ids = ", ".join(f"{r[key]} ({r['n']} rows)" for r in repeated)
         raise DuplicateDimensionKeys(f"{name} repeats {key}: {ids}")
+    return int(stats["rows"] or 0)
+
+
+def checked_dimension(
+    dim: DataFrame, key: str, name: str, max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """``dim`` after the uniqueness check, marked for broadcast if small enough."""
+    rows = require_unique_ids(dim, key, name)
+    return F.broadcast(dim) if rows <= max_rows else dim
 
 
 def with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -63,8 +74,10 @@ def prepare_dimensions(
     s = stores.select("store_id", "store_name", "city")
     p = products.select("product_id", "product_name", "category")
     if check_unique:
-        require_unique_ids(s, "store_id", "store dimension")
-        require_unique_ids(p, "product_id", "product dimension")
+        return (
+            checked_dimension(s, "store_id", "store dimension"),
+            checked_dimension(p, "product_id", "product dimension"),
+        )
     return broadcast_if_small(s), broadcast_if_small(p)
 
 

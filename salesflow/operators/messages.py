@@ -100,14 +100,14 @@ def decode_transactions(records: DataFrame, carry: tuple[str, ...] = ()) -> Data
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    step = records.select(
-        "topic_partition",
-        "topic_offset",
-        "broker_time",
-        text.alias("_text"),
-        parsed.alias("_m"),
-        *carry,
-    )
+    # The parse is evaluated inside a generator.  Catalyst pushes filters
+    # through projections by substituting aliases, which would copy the
+    # whole from_json into every later filter (for instance the one inferred
+    # from exploding the basket) and run it several times per record, below
+    # any repartition.  Filters are never pushed beneath a generator's
+    # output, so here the payload is parsed exactly once per record.
+    parsed_once = F.inline(F.array(F.struct(text.alias("_text"), parsed.alias("_m"))))
+    step = records.select("topic_partition", "topic_offset", "broker_time", *carry, parsed_once)
     t, m = F.col("_text"), F.col("_m")
     usable = t.isNotNull() & F.coalesce(F.is_valid_utf8(t), F.lit(False)) & _is_json_object(t, m)
     products, total = _checked_money(t, m)
@@ -146,7 +146,8 @@ def sale_lines(decoded: DataFrame) -> DataFrame:
     basket gives none.  Redeliveries, late rows and NULL event times are kept.
     """
     item = F.col("item")
-    exploded = decoded.where(~F.col("is_corrupt")).select(
+    # Corrupt records carry NULL products, so they explode to nothing.
+    exploded = decoded.select(
         "transaction_id",
         F.col("event_time").alias("sale_timestamp"),
         "store_id",

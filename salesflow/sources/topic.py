@@ -50,15 +50,39 @@ def _normalize(df: DataFrame, fmt: str) -> DataFrame:
     return df.select(*TOPIC_COLUMNS)
 
 
-def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
-    """All records currently on the topic, as a batch DataFrame."""
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks if it has fewer.
+
+    Decoding is per-record CPU work; a source with few partitions (one large
+    file, a topic with few partitions) would otherwise decode on a handful
+    of cores.  A scan that is already wide is left untouched.
+    """
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
+def read_topic(
+    spark: SparkSession, source: TopicSource, min_partitions: int | None = None
+) -> DataFrame:
+    """All records currently on the topic, as a batch DataFrame.
+
+    The read is spread over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism); Kafka splits its offset ranges to match.
+    """
+    want = min_partitions or spark.sparkContext.defaultParallelism
     if source.format == "kafka":
-        opts = {"startingOffsets": "earliest", "endingOffsets": "latest", **source.options}
+        opts = {
+            "startingOffsets": "earliest",
+            "endingOffsets": "latest",
+            "minPartitions": str(want),
+            **source.options,
+        }
         return _normalize(spark.read.format("kafka").options(**opts).load(), "kafka")
     reader = spark.read.format(source.format).options(**source.options)
     if source.format != "parquet":
         reader = reader.schema(TOPIC_RECORD)
-    return _normalize(reader.load(source.path), source.format)
+    return spread(_normalize(reader.load(source.path), source.format), want)
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
