@@ -128,6 +128,7 @@ def new_dim_customers(
 
 
 def _fact_keys(existing_facts: DataFrame) -> DataFrame:
+    """Distinct loaded keys; the partial aggregate collapses hot keys map-side."""
     return existing_facts.select(
         F.col("sale_id").alias("_sale_id"), F.col("product_id").alias("_product_id")
     ).distinct()
@@ -137,13 +138,26 @@ def new_fact_rows(facts: DataFrame, existing_facts: DataFrame) -> DataFrame:
     """Facts whose (sale_id, product_id) is not yet loaded; NULLs match NULLs.
 
     Part-loaded baskets contribute only their missing lines; a rerun after a
-    load finds nothing.
+    load finds nothing.  Keys without NULLs use a plain equi-join, which keeps
+    the hash partitioning the deduplication already produced (no new shuffle
+    of the facts); keys with a NULL part, which can only match keys with the
+    same NULL part, use a NULL-safe join.
     """
     known = _fact_keys(existing_facts)
-    cond = F.col("sale_id").eqNullSafe(F.col("_sale_id")) & F.col("product_id").eqNullSafe(
-        F.col("_product_id")
+    complete = F.col("sale_id").isNotNull() & F.col("product_id").isNotNull()
+    known_complete = F.col("_sale_id").isNotNull() & F.col("_product_id").isNotNull()
+    plain = facts.where(complete).join(
+        known.where(known_complete),
+        (F.col("sale_id") == F.col("_sale_id")) & (F.col("product_id") == F.col("_product_id")),
+        "left_anti",
     )
-    return facts.join(known, cond, "left_anti")
+    with_null = facts.where(~complete).join(
+        known.where(~known_complete),
+        F.col("sale_id").eqNullSafe(F.col("_sale_id"))
+        & F.col("product_id").eqNullSafe(F.col("_product_id")),
+        "left_anti",
+    )
+    return plain.unionByName(with_null)
 
 
 def new_facts_by_sale_id(facts: DataFrame, existing_facts: DataFrame) -> DataFrame:
