@@ -1,16 +1,16 @@
-"""Daily revenue forecast per store: linear trend plus a weekday profile.
+"""Daily revenue forecast per store: the seasonal median.
 
-For each store the model is fitted on its last ``history_days`` days of
-deduplicated sales (days without sales count as 0):
+For each store and weekday, the forecast for a coming day is the median of
+that weekday's daily revenue over the store's last ``history_days`` days of
+deduplicated sales (days without sales count as 0), with the 10th and 90th
+percentiles as the band.  Medians keep the forecast robust to the lake's
+occasional absurd lines (a mistyped price of 99,999,999.99 would swamp a
+mean or a least-squares trend).
 
-    revenue(t) = a + b * t + s(weekday(t))
-
-``a`` and ``b`` are the least-squares intercept and slope over the day index
-(``regr_intercept`` / ``regr_slope``), ``s`` is the mean residual per weekday,
-and the residual standard deviation gives an approximate 95% band.  Every
-step is a grouped aggregate over (store) or (store, weekday), so the work is
-spread over stores and no series is collected anywhere; the calendar grid is
-stores x days, which stays small however many sales there are.
+Every step is a grouped aggregate over (store, weekday) with
+``percentile_approx``, so the work is spread over stores and no series is
+collected anywhere; the calendar grid is stores x days, which stays small
+however many sales there are.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ FORECAST_COLUMNS = [
     "forecast_date",
     "day_of_week",
     "forecast_revenue",
-    "lower_95",
-    "upper_95",
+    "lower_bound",
+    "upper_bound",
 ]
 
 
@@ -64,27 +64,20 @@ def daily_store_series(kept: DataFrame, history_days: int = 84) -> DataFrame:
     )
 
 
-def fit(series: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-store trend (a, b, sigma, t_end, end) and per-weekday profile s."""
-    trend = series.groupBy("store_id").agg(
-        F.coalesce(F.regr_intercept("revenue", "t"), F.avg("revenue")).alias("a"),
-        F.coalesce(F.regr_slope("revenue", "t"), F.lit(0.0)).alias("b"),
-        F.max("t").alias("t_end"),
-        F.max("sale_date").alias("end"),
-    )
-    fitted = trend.withColumnRenamed("store_id", "_store")
-    resid = series.join(fitted, F.col("store_id").eqNullSafe(F.col("_store"))).select(
-        "store_id",
-        F.dayofweek("sale_date").alias("dow"),
-        (F.col("revenue") - (F.col("a") + F.col("b") * F.col("t"))).alias("r"),
+def weekday_profile(series: DataFrame) -> DataFrame:
+    """Per (store, weekday): 10th, 50th and 90th percentile of daily revenue."""
+    q = F.percentile_approx("revenue", [0.1, 0.5, 0.9], 10_000)
+    return (
+        series.groupBy("store_id", F.dayofweek("sale_date").alias("dow"))
+        .agg(q.alias("_q"))
+        .select(
+            "store_id",
+            "dow",
+            F.col("_q")[0].alias("low"),
+            F.col("_q")[1].alias("mid"),
+            F.col("_q")[2].alias("high"),
+        )
     )
-    profile = resid.groupBy("store_id", "dow").agg(F.avg("r").alias("s"))
-    spread = resid.join(profile, ["store_id", "dow"], "left").groupBy("store_id").agg(
-        F.coalesce(F.stddev_samp(F.col("r") - F.col("s")), F.lit(0.0)).alias("sigma")
-    )
-    spread = spread.withColumnRenamed("store_id", "_store")
-    trend = trend.join(spread, F.col("store_id").eqNullSafe(F.col("_store"))).drop("_store")
-    return trend, profile
 
 
 def forecast_daily_revenue(
@@ -92,29 +85,25 @@ def forecast_daily_revenue(
 ) -> DataFrame:
     """Forecast of each store's daily revenue for the next ``horizon_days``.
 
-    ``kept`` is the deduplicated lake.  Forecasts are floored at 0.
+    ``kept`` is the deduplicated lake.  The days forecast are those after
+    the lake's newest sale date.
     """
-    trend, profile = fit(daily_store_series(kept, history_days))
-    ahead = trend.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("h")
-    ).select(
-        "store_id",
-        "a",
-        "b",
-        "sigma",
-        F.date_add(F.col("end"), F.col("h")).alias("forecast_date"),
-        (F.col("t_end") + F.col("h")).alias("t"),
+    series = daily_store_series(kept, history_days)
+    profile = weekday_profile(series)
+    ends = series.groupBy("store_id").agg(F.max("sale_date").alias("end"))
+    ahead = ends.select(
+        "store_id", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("h"), "end"
+    ).select("store_id", F.date_add(F.col("end"), F.col("h")).alias("forecast_date"))
+    joined = ahead.withColumn("dow", F.dayofweek("forecast_date")).join(
+        profile, ["store_id", "dow"], "left"
     )
-    with_dow = ahead.withColumn("dow", F.dayofweek("forecast_date"))
-    joined = with_dow.join(profile, ["store_id", "dow"], "left")
-    point = F.col("a") + F.col("b") * F.col("t") + F.coalesce(F.col("s"), F.lit(0.0))
     names = dimension(stores, "store_id", ["store_name"])
     out = joined.select(
         "store_id",
         "forecast_date",
         F.date_format("forecast_date", "EEEE").alias("day_of_week"),
-        F.greatest(point, F.lit(0.0)).alias("forecast_revenue"),
-        F.greatest(point - 1.96 * F.col("sigma"), F.lit(0.0)).alias("lower_95"),
-        F.greatest(point + 1.96 * F.col("sigma"), F.lit(0.0)).alias("upper_95"),
+        F.coalesce(F.col("mid"), F.lit(0.0)).alias("forecast_revenue"),
+        F.coalesce(F.col("low"), F.lit(0.0)).alias("lower_bound"),
+        F.coalesce(F.col("high"), F.lit(0.0)).alias("upper_bound"),
     ).join(names, "store_id", "left")
     return out.select(*FORECAST_COLUMNS)
