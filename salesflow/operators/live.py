@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.money import display_money, money_text, parse_money_text
 from salesflow.functions.text import serving_key
-from salesflow.functions.times import clock_or_na, parse_serving_time, serving_time_text
+from salesflow.functions.times import parse_serving_time, serving_time_text
 
 LATEST_COLUMNS = [
     "key",
@@ -160,8 +160,3 @@ def merge_serving(existing: DataFrame, candidates: DataFrame) -> DataFrame:
             "total_sales_last_minute"
         ),
     )
-
-
-def serving_clock(last_updated_col: str = "last_updated"):
-    """'HH:mm:ss' of a serving time, or 'N/A' (exposed for display code)."""
-    return clock_or_na(F.col(last_updated_col))

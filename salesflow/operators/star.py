@@ -56,7 +56,11 @@ def sales_star(
 ) -> DataFrame:
     """Every fact row once, with the attributes of its four dimensions.
 
-    No match (or a NULL key) leaves the attributes NULL.
+    No match (or a NULL key) leaves the attributes NULL.  Stores, products
+    and dates are broadcast; the customer dimension grows with the business
+    and, past the broadcast bound, joins by shuffle.  There, facts without a
+    customer (or one very large customer) make one oversized partition,
+    which adaptive execution's skew-join handling splits across tasks.
     """
     s = dimension(stores, "store_id", ["store_name", "city", "governorate"])
     p = dimension(products, "product_id", ["product_name", "category"])
