@@ -160,3 +160,45 @@ def merge_serving(existing: DataFrame, candidates: DataFrame) -> DataFrame:
             "total_sales_last_minute"
         ),
     )
+
+
+STALENESS_COLUMNS = ["key", "store_name", "last_updated", "minutes_behind", "status"]
+
+
+def serving_staleness(live_metrics: DataFrame, stores: DataFrame, stale_minutes: int = 60) -> DataFrame:
+    """How far each store's serving record lags the newest record.
+
+    One row per serving key and per named store without a record.  status is
+    'missing' (a store with no record), 'unknown_store' (a key naming no
+    store), 'unreadable' (an update time that does not parse), 'stale'
+    (more than ``stale_minutes`` behind the newest readable record) or
+    'fresh'.  The serving table holds one row per store, so the newest time
+    is taken over a bounded set.
+    """
+    names = (
+        stores.select("store_name")
+        .where(F.col("store_name").isNotNull() & (F.col("store_name") != ""))
+        .distinct()
+        .select("store_name", serving_key(F.col("store_name")).alias("key"))
+    )
+    records = live_metrics.select(
+        "key",
+        "last_updated",
+        parse_serving_time(F.col("last_updated")).alias("_t"),
+        F.lit(True).alias("_present"),
+    )
+    both = records.join(names, "key", "full_outer")
+    newest = F.max("_t").over(Window.partitionBy())
+    behind = (F.unix_micros(newest) - F.unix_micros(F.col("_t"))) / F.lit(60_000_000)
+    status = (
+        F.when(F.col("_present").isNull(), F.lit("missing"))
+        .when(F.col("store_name").isNull(), F.lit("unknown_store"))
+        .when(F.col("_t").isNull(), F.lit("unreadable"))
+        .when(F.col("minutes_behind") > stale_minutes, F.lit("stale"))
+        .otherwise(F.lit("fresh"))
+    )
+    return (
+        both.withColumn("minutes_behind", behind.cast("double"))
+        .withColumn("status", status)
+        .select(*STALENESS_COLUMNS)
+    )

@@ -319,3 +319,21 @@ def late_arrival_audit(decoded: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_lines"), F.lit(0)).cast("long").alias("n_lines"),
         (F.col("n_records") / total).cast("double").alias("share"),
     )
+
+
+def quarantine_daily_summary(records: DataFrame) -> DataFrame:
+    """Quarantined records per broker day (UTC) and reason, for alerting.
+
+    n_partitions counts the topic partitions the rejects came from, which
+    tells one broken producer from a general problem.
+    """
+    decoded = decode_transactions(records)
+    flagged = decoded.select(
+        F.to_date("broker_time").alias("broker_date"),
+        quarantine_reason(decoded).alias("reason"),
+        "topic_partition",
+    ).where(F.col("reason").isNotNull())
+    return flagged.groupBy("broker_date", "reason").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_distinct("topic_partition").alias("n_partitions"),
+    )

@@ -242,3 +242,28 @@ def join_cohort_revenue(facts: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("n_customers"),
         F.sum("total_amount").cast(REVENUE).alias("revenue"),
     )
+
+
+def daily_customer_sketches(lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """One HLL sketch of customer ids per UTC day and store.
+
+    Sketches merge: weekly, monthly or chain-wide distinct counts are unions
+    of these rows, with no second pass over the lines.
+    """
+    timed = lines.where(F.col("sale_timestamp").isNotNull())
+    return timed.groupBy(utc_date(F.col("sale_timestamp")).alias("sale_date"), "store_id").agg(
+        F.hll_sketch_agg("customer_id", lg_k).alias("customers_sketch")
+    )
+
+
+def weekly_distinct_customers(lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per store and ISO week (Monday start),
+    by merging the daily sketches."""
+    daily = daily_customer_sketches(lines, lg_k)
+    return daily.groupBy(
+        F.to_date(F.date_trunc("week", F.col("sale_date"))).alias("week_start"), "store_id"
+    ).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("customers_sketch")).cast("double").alias(
+            "approx_customers"
+        )
+    )

@@ -143,6 +143,11 @@ def lake_approx_daily_distinct_customers(spark: SparkSession, folder: str) -> Da
     return reports.approx_daily_distinct_customers(Inputs(spark, folder).lake())
 
 
+def lake_weekly_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per store and week, from daily sketches."""
+    return reports.weekly_distinct_customers(Inputs(spark, folder).lake())
+
+
 def lake_approx_basket_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated basket value quantiles per store."""
     return reports.approx_basket_value_quantiles(kept_lines(spark, folder))

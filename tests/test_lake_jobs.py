@@ -145,3 +145,19 @@ def test_dedupe_keeps_the_first_row(spark):
     kept = {(r["transaction_id"], r["product_id"]): r for r in warehouse.dedupe_sale_lines(df).collect()}
     assert kept[("t1", 10)]["quantity"] == 2
     assert kept[(None, None)]["sale_timestamp"].hour in (8,)
+
+
+def test_weekly_sketch_union_within_bounds(spark, folder):
+    got = {
+        (r["week_start"], r["store_id"]): r["approx_customers"]
+        for r in lake.lake_weekly_distinct_customers(spark, folder).collect()
+    }
+    exact = duck(folder).execute(
+        """SELECT CAST(date_trunc('week', CAST(timezone('UTC', sale_timestamp) AS DATE)) AS DATE),
+                  store_id, count(DISTINCT customer_id)
+           FROM lake_sales WHERE sale_timestamp IS NOT NULL GROUP BY 1, 2"""
+    ).fetchall()
+    assert len(got) == len(exact)
+    for w, s, n in exact:
+        est = got[(w, s)]
+        assert abs(est - n) <= max(1, 0.05 * n)
