@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.times import date_key, month_name, utc_date, weekday_name
+from salesflow.functions.times import date_key, date_of_key, month_name, utc_date, weekday_name
 from salesflow.operators.enrich import broadcast_if_small
 from salesflow.schemas import FACT_SALES, PRICE, SILVER_COLUMNS
 
@@ -111,6 +111,18 @@ def new_dim_dates(deduped: DataFrame, existing_dates: DataFrame) -> DataFrame:
     return calendar_rows(sale_dates.join(known, "date_key", "left_anti"))
 
 
+def new_dim_dates_of_facts(facts: DataFrame, existing_dates: DataFrame) -> DataFrame:
+    """As :func:`new_dim_dates`, from fact rows (dates read from date_key)."""
+    sale_dates = (
+        facts.select("date_key")
+        .where(F.col("date_key").isNotNull())
+        .distinct()
+        .withColumn("full_date", date_of_key(F.col("date_key")))
+    )
+    known = broadcast_if_small(existing_dates.select("date_key").distinct())
+    return calendar_rows(sale_dates.join(known, "date_key", "left_anti"))
+
+
 def new_dim_customers(
     deduped: DataFrame, existing_customers: DataFrame, load_date: dt.date | None = None
 ) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.functions.times import date_of_key
 from salesflow.operators import warehouse as wh
 from salesflow.schemas import WAREHOUSE_TABLES
 from salesflow.session import new_run_folder, use_utc
@@ -39,6 +40,13 @@ def scheduled_load_date(deduped: DataFrame) -> dt.date | None:
     return row["d"] if row else None
 
 
+def scheduled_load_date_of_facts(facts: DataFrame) -> dt.date | None:
+    """As :func:`scheduled_load_date`, from fact rows' date keys."""
+    newest = F.max(date_of_key(F.col("date_key")))
+    row = facts.agg(F.next_day(newest, "Mon").alias("d")).first()
+    return row["d"] if row else None
+
+
 def _append_counted(df: DataFrame, store, table: str) -> int:
     """Append ``df`` (already persisted) and return the rows written."""
     if df.isEmpty():
@@ -63,24 +71,26 @@ def load_warehouse(
     match.  An empty lake writes nothing and reports zeros.
     """
     use_utc(spark)
-    deduped = wh.dedupe_sale_lines(lake).persist(StorageLevel.MEMORY_AND_DISK)
-    cached: list[DataFrame] = [deduped]
+    # Only the fact-shaped columns of the deduplicated lake are kept: dates
+    # come from date_key and customers from customer_id.
+    facts = wh.fact_rows(wh.dedupe_sale_lines(lake)).persist(StorageLevel.MEMORY_AND_DISK)
+    cached: list[DataFrame] = [facts]
     try:
-        rows_read = deduped.count()
+        rows_read = facts.count()
         counts = {"dim_date": (0, 0), "dim_customers": (0, 0), "fact_sales": (0, 0)}
         if rows_read:
             if load_date is None:
-                load_date = scheduled_load_date(deduped) or dt.date.today()
-            dates = wh.new_dim_dates(deduped, store.read("dim_date")).persist()
+                load_date = scheduled_load_date_of_facts(facts) or dt.date.today()
+            dates = wh.new_dim_dates_of_facts(facts, store.read("dim_date")).persist()
             cached.append(dates)
             counts["dim_date"] = (_append_counted(dates, store, "dim_date"), 0)
 
-            customers = wh.new_dim_customers(deduped, store.read("dim_customers"), load_date)
+            customers = wh.new_dim_customers(facts, store.read("dim_customers"), load_date)
             customers = customers.persist()
             cached.append(customers)
             counts["dim_customers"] = (_append_counted(customers, store, "dim_customers"), 0)
 
-            new = wh.new_fact_rows(wh.fact_rows(deduped), store.read("fact_sales"))
+            new = wh.new_fact_rows(facts, store.read("fact_sales"))
             flagged = wh.with_reject_reason(new, stores, products).persist(
                 StorageLevel.MEMORY_AND_DISK
             )
