@@ -58,20 +58,29 @@ def orphans(facts: DataFrame, fk_dims: dict[str, DataFrame]) -> DataFrame:
     ``fk_dims`` maps a fact column to the dimension frame holding that column
     as its key.  Equal findings are grouped per (sale_id, product_id,
     fk_column, fk_value) with n_rows the number of fact rows behind them.
+    The facts are read once: each key is flagged by a left join against the
+    dimension's distinct keys (broadcast when small), and each fact row
+    yields one finding per unmatched key.
     """
-    parts = []
+    flagged = facts.select("sale_id", "product_id", *[c for c in fk_dims if c != "product_id"])
     for column, dim in fk_dims.items():
-        known = broadcast_if_small(dim.select(column).where(F.col(column).isNotNull()).distinct())
-        missing = facts.where(F.col(column).isNotNull()).join(known, column, "left_anti")
-        parts.append(
-            missing.select(
-                "sale_id",
-                "product_id",
-                F.lit(column).alias("fk_column"),
-                key_text(F.col(column)).alias("fk_value"),
-            )
+        known = broadcast_if_small(
+            dim.select(column).where(F.col(column).isNotNull()).distinct()
+            .withColumn(f"_known_{column}", F.lit(True))
         )
-    found = reduce(DataFrame.unionByName, parts)
+        flagged = flagged.join(known, column, "left")
+    candidates = [
+        F.when(
+            F.col(column).isNotNull() & F.col(f"_known_{column}").isNull(),
+            F.struct(F.lit(column).alias("fk_column"), key_text(F.col(column)).alias("fk_value")),
+        )
+        for column in fk_dims
+    ]
+    found = flagged.select(
+        "sale_id",
+        "product_id",
+        F.explode(F.filter(F.array(*candidates), lambda x: x.isNotNull())).alias("_f"),
+    ).select("sale_id", "product_id", "_f.fk_column", "_f.fk_value")
     return found.groupBy("sale_id", "product_id", "fk_column", "fk_value").agg(
         F.count(F.lit(1)).alias("n_rows")
     )

@@ -96,26 +96,48 @@ def enrich_sales(
 UNKNOWN_KEY_COLUMNS = ["dimension", "key_value", "n_lines", "n_transactions", "line_total"]
 
 
+def _flag_ids(df: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
+    """``df`` with ``flag`` true where ``key`` has a ``dim`` row (no row multiplied)."""
+    ids = broadcast_if_small(dim.select(key).distinct().withColumn(flag, F.lit(True)))
+    return df.join(ids, key, "left")
+
+
 def unknown_dimension_keys(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Sale lines whose store or product id has no dimension row, per id.
 
     A NULL id counts as unmatched and forms one group.  Every delivery counts.
+    One pass over the lines: both ids are flagged by (broadcast) left joins,
+    each line yields its findings, and one aggregate groups them.
     """
-
-    def gaps(dimension: str, key: str, dim: DataFrame) -> DataFrame:
-        ids = broadcast_if_small(dim.select(key).distinct())
-        missing = lines.join(ids, key, "left_anti")
-        return missing.groupBy(key).agg(
-            F.lit(dimension).alias("dimension"),
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_distinct("transaction_id").alias("n_transactions"),
-            F.sum("line_item_total").alias("line_total"),
-        ).select(
-            "dimension",
-            F.col(key).alias("key_value"),
-            "n_lines",
-            "n_transactions",
-            "line_total",
-        )
-
-    return gaps("store", "store_id", stores).unionByName(gaps("product", "product_id", products))
+    flagged = _flag_ids(
+        _flag_ids(
+            lines.select("transaction_id", "store_id", "product_id", "line_item_total"),
+            stores,
+            "store_id",
+            "_store_known",
+        ),
+        products,
+        "product_id",
+        "_product_known",
+    )
+    findings = F.filter(
+        F.array(
+            F.when(
+                F.col("_store_known").isNull(),
+                F.struct(F.lit("store").alias("dimension"), F.col("store_id").alias("key_value")),
+            ),
+            F.when(
+                F.col("_product_known").isNull(),
+                F.struct(F.lit("product").alias("dimension"), F.col("product_id").alias("key_value")),
+            ),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    exploded = flagged.select(
+        "transaction_id", "line_item_total", F.explode(findings).alias("_f")
+    ).select("_f.dimension", "_f.key_value", "transaction_id", "line_item_total")
+    return exploded.groupBy("dimension", "key_value").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("transaction_id").alias("n_transactions"),
+        F.sum("line_item_total").alias("line_total"),
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.times import utc_date
 from salesflow.operators.star import dimension
+from salesflow.operators.warehouse import dedupe_sale_lines
 
 FORECAST_COLUMNS = [
     "store_id",
@@ -32,11 +33,17 @@ FORECAST_COLUMNS = [
 ]
 
 
-def daily_store_series(kept: DataFrame, history_days: int = 84) -> DataFrame:
-    """(store_id, sale_date, t, revenue) over each store's last history_days.
+def newest_sale_date(lines: DataFrame):
+    """The newest UTC sale date (a one-column scan, no shuffle)."""
+    return lines.agg(F.max(utc_date(F.col("sale_timestamp")))).first()[0]
 
-    The last day of the lake is the series' end for every store; missing
-    days are filled with 0.  ``t`` counts days from the window start.
+
+def daily_store_series(kept: DataFrame, last=None, history_days: int = 84) -> DataFrame:
+    """(store_id, sale_date, t, revenue) over the last history_days up to ``last``.
+
+    ``last`` (default: the newest date in ``kept``) ends every store's
+    series; missing days are filled with 0.  ``t`` counts days from the
+    window start.
     """
     dated = kept.where(F.col("sale_timestamp").isNotNull()).select(
         "store_id", utc_date(F.col("sale_timestamp")).alias("sale_date"), "line_item_total"
@@ -44,7 +51,8 @@ def daily_store_series(kept: DataFrame, history_days: int = 84) -> DataFrame:
     daily = dated.groupBy("store_id", "sale_date").agg(
         F.coalesce(F.sum("line_item_total"), F.lit(0)).cast("double").alias("revenue")
     )
-    last = daily.agg(F.max("sale_date")).first()[0]
+    if last is None:
+        last = newest_sale_date(kept)
     if last is None:
         return daily.select("store_id", "sale_date", F.lit(0).alias("t"), "revenue").limit(0)
     start = F.date_sub(F.lit(last), history_days - 1)
@@ -81,14 +89,15 @@ def weekday_profile(series: DataFrame) -> DataFrame:
 
 
 def forecast_daily_revenue(
-    kept: DataFrame, stores: DataFrame, horizon_days: int = 28, history_days: int = 84
+    lines: DataFrame, stores: DataFrame, horizon_days: int = 28, history_days: int = 84
 ) -> DataFrame:
     """Forecast of each store's daily revenue for the next ``horizon_days``.
 
-    ``kept`` is the deduplicated lake.  The days forecast are those after
-    the lake's newest sale date.
+    ``lines`` are silver rows; they are deduplicated first.  The days
+    forecast are those after the lines' newest sale date.
     """
-    series = daily_store_series(kept, history_days)
+    kept = dedupe_sale_lines(lines)
+    series = daily_store_series(kept, newest_sale_date(lines), history_days)
     profile = weekday_profile(series)
     ends = series.groupBy("store_id").agg(F.max("sale_date").alias("end"))
     ahead = ends.select(

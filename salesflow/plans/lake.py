@@ -164,7 +164,7 @@ def lake_store_daily_forecast(
 ) -> DataFrame:
     """Each store's daily revenue forecast for the coming weeks."""
     inp = Inputs(spark, folder)
-    return forecast.forecast_daily_revenue(kept_lines(spark, folder), inp.stores(), horizon_days)
+    return forecast.forecast_daily_revenue(inp.lake(), inp.stores(), horizon_days)
 
 
 # --- Reference SQL ---------------------------------------------------------------

@@ -22,9 +22,10 @@ def _sf(name):
 
 
 def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
-    kept = warehouse.dedupe_sale_lines(Inputs(spark, _sf("sf0.1")).lake())
+    lines = Inputs(spark, _sf("sf0.1")).lake()
+    kept = warehouse.dedupe_sale_lines(lines)
     cutoff = dt.datetime(2025, 12, 3, tzinfo=dt.timezone.utc)
-    history = kept.where(F.col("sale_timestamp") < F.lit(cutoff))
+    history = lines.where(F.col("sale_timestamp") < F.lit(cutoff))
     held = (
         kept.where(F.col("sale_timestamp") >= F.lit(cutoff))
         .groupBy("store_id", F.to_date("sale_timestamp").alias("forecast_date"))
@@ -32,7 +33,7 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
     )
     stores = Inputs(spark, _sf("sf0.1")).stores()
     fc = forecast.forecast_daily_revenue(history, stores, horizon_days=28)
-    series = forecast.daily_store_series(history)
+    series = forecast.daily_store_series(warehouse.dedupe_sale_lines(history))
     flat = series.groupBy("store_id").agg(F.avg("revenue").alias("flat"))
     joined = (
         fc.join(held, ["store_id", "forecast_date"], "left")
