@@ -36,7 +36,7 @@ def _spark_rows(spark, folder):
     return out
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "odd", "sf0.1"])
 def test_decode_matches_model(spark, which):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
     got = _spark_rows(spark, folder)
