@@ -4,6 +4,7 @@ creation rules and an end-to-end run over a small hand-made topic."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from decimal import Decimal
 
@@ -159,3 +160,44 @@ def test_dashboard_loop_refreshes_on_interval(spark):
         lambda: live_plans.dashboard_refresh(spark, folder), shown.append, interval_seconds=0.01, refreshes=2
     )
     assert n == 2 and len(shown) == 2 and len(shown[0]) == len(shown[1]) > 0
+
+
+def _lower_quantile(values, q):
+    """Smallest value with at least a fraction q of values at or below it."""
+    ordered = sorted(values)
+    return ordered[max(0, math.ceil(q * len(ordered)) - 1)]
+
+
+def test_segments_match_plain_python(spark):
+    inp = Inputs(spark, _sf("sf0.01"))
+    ref = dt.date(2025, 10, 1)
+    facts = inp.wh_facts().where("customer_id IS NOT NULL").toPandas()
+    facts["day"] = facts["date_key"].map(
+        lambda k: None if k is None or k != k else dt.datetime.strptime(str(int(k)), "%Y%m%d").date()
+    )
+    per = facts.groupby("customer_id").agg(
+        n_transactions=("sale_id", "nunique"),
+        revenue=("total_amount", lambda s: float(sum(x for x in s if x is not None))),
+        last=("day", lambda s: max((d for d in s if d is not None), default=None)),
+    )
+    per["recency"] = per["last"].map(lambda d: None if d is None else (ref - d).days)
+
+    def scores(col, better_high):
+        vals = [v for v in per[col] if v is not None]
+        bounds = [_lower_quantile(vals, q) for q in segments.QUANTILES]
+
+        def score(v):
+            if v is None:
+                return 1
+            rank = 1 + sum(v > b for b in bounds)
+            return rank if better_high else 6 - rank
+
+        return per[col].map(score)
+
+    per["r"], per["f"], per["m"] = scores("recency", False), scores("n_transactions", True), scores("revenue", True)
+    got = {
+        r["customer_id"]: (r["r_score"], r["f_score"], r["m_score"])
+        for r in segments.customer_segments(inp.wh_facts(), inp.wh_customers(), ref).collect()
+    }
+    want = {c: (int(r), int(f), int(m)) for c, r, f, m in zip(per.index, per["r"], per["f"], per["m"])}
+    assert got == want
