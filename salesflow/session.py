@@ -31,11 +31,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder, created locally only when unset."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        try:
+            root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        except Exception:
+            root = None
     if not root:
         root = tempfile.mkdtemp(prefix="salesflow-")
         spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            pass
     return root.rstrip("/")
 
 

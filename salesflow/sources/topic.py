@@ -57,9 +57,19 @@ def spread(df: DataFrame, min_partitions: int) -> DataFrame:
     file, a topic with few partitions) would otherwise decode on a handful
     of cores.  A scan that is already wide is left untouched.
     """
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
+    try:
+        narrow = df.rdd.getNumPartitions() < min_partitions
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's layout.
+        narrow = False
+    return df.repartition(min_partitions) if narrow else df
+
+
+def _parallelism(spark: SparkSession) -> int:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def read_topic(
@@ -70,7 +80,7 @@ def read_topic(
     The read is spread over at least ``min_partitions`` tasks (default: the
     cluster's parallelism); Kafka splits its offset ranges to match.
     """
-    want = min_partitions or spark.sparkContext.defaultParallelism
+    want = min_partitions or _parallelism(spark)
     if source.format == "kafka":
         opts = {
             "startingOffsets": "earliest",
