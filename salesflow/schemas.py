@@ -3,7 +3,8 @@
 Money is decimal from the moment it is parsed: unit prices are
 ``decimal(10,2)``, line and basket totals ``decimal(18,2)``.  Warehouse string
 limits are character counts, kept in column metadata under ``max_length`` and
-checked by :mod:`salesflow.operators.constraints`.
+checked before rows are loaded (``operators.warehouse.conform_facts`` for
+facts, ``plans.warehouse.loadable_dimension_rows`` for dimensions).
 """
 
 from __future__ import annotations
@@ -109,6 +110,19 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    def declared_schema(self) -> T.StructType:
+        """The schema with keys in column metadata: ``primary_key`` on key
+        columns and ``references`` (``table.column``) on foreign keys."""
+        fields = []
+        for f in self.schema.fields:
+            meta = dict(f.metadata)
+            if f.name in self.key:
+                meta["primary_key"] = True
+            if f.name in self.foreign_keys:
+                meta["references"] = f"{self.foreign_keys[f.name]}.{f.name}"
+            fields.append(T.StructField(f.name, f.dataType, f.nullable, meta))
+        return T.StructType(fields)
+
     def max_lengths(self) -> dict[str, int]:
         return {
             f.name: f.metadata["max_length"]

@@ -54,7 +54,7 @@ class ParquetWarehouse:
         Appends an empty frame: the folder then exists with the declared
         schema, and calling it on an existing table adds no rows.
         """
-        self.spark.createDataFrame([], spec.schema).write.mode("append").parquet(
+        self.spark.createDataFrame([], spec.declared_schema()).write.mode("append").parquet(
             self.path(spec.name)
         )
 

@@ -79,7 +79,11 @@ def test_init_warehouse_skips_bad_source_rows(spark, tmp_path):
     rows = {r["store_id"]: r for r in store.read("dim_stores").collect()}
     assert set(rows) == {1, 4} and rows[4]["store_name"] == "Café "
     assert [f.name for f in store.read("dim_stores").schema.fields] == DIM_STORES.columns
-    assert store.read("fact_sales").count() == 0
+    facts = store.read("fact_sales")
+    assert facts.count() == 0
+    assert facts.schema["sale_id"].metadata.get("primary_key") is True
+    assert facts.schema["product_id"].metadata.get("references") == "dim_products.product_id"
+    assert facts.schema["sale_id"].metadata.get("max_length") == 255
 
 
 def _records(spark, payloads):
