@@ -64,3 +64,49 @@ def test_serving_table_versions_and_replays(spark):
     }
     assert table.merge(older, 1) is False
     assert table.version() == 1
+
+
+def test_push_latest_never_goes_back(spark):
+    from functools import partial
+
+    from salesflow.sources.serving import push_latest
+
+    class FileClient:
+        """A key-value client over one JSON file per key (made up for the test)."""
+
+        def __init__(self, folder):
+            self.folder = folder
+
+        def _path(self, key):
+            import hashlib
+            import os
+
+            return os.path.join(self.folder, hashlib.sha1(key.encode()).hexdigest() + ".json")
+
+        def get(self, key):
+            import json
+            import os
+
+            p = self._path(key)
+            return json.load(open(p)) if os.path.exists(p) else None
+
+        def set(self, key, fields):
+            import json
+
+            json.dump({"key": key, **fields}, open(self._path(key), "w"))
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    client = FileClient(folder)
+    client.set("live_metrics:store:A", {"last_updated": "2025-01-01 10:05:00", "total_sales_last_minute": "5.00"})
+    client.set("live_metrics:store:B", {"last_updated": "2025-01-01 08:00", "total_sales_last_minute": "N/A"})
+    rows = spark.createDataFrame(
+        [("live_metrics:store:A", "2025-01-01 10:01:00", "9.00"),
+         ("live_metrics:store:B", "2025-01-01 09:00:00", "2.00"),
+         ("live_metrics:store:C", "2025-01-01 09:00:00", "3.00")],
+        "key string, last_updated string, total_sales_last_minute string",
+    ).repartition(3)
+    push_latest(rows, partial(FileClient, folder))
+    push_latest(rows, partial(FileClient, folder))
+    assert client.get("live_metrics:store:A")["total_sales_last_minute"] == "5.00"
+    assert client.get("live_metrics:store:B")["total_sales_last_minute"] == "2.00"
+    assert client.get("live_metrics:store:C")["last_updated"] == "2025-01-01 09:00:00"
