@@ -39,20 +39,6 @@ _NUMBER_SHADOW = T.StructType(
 _QUOTED_MONEY = r'"(unit_price|total_amount)"\s*:\s*"'
 _JSON_BLANKS = " \t\r\n"
 
-DECODED_COLUMNS = [
-    "topic_partition",
-    "topic_offset",
-    "broker_time",
-    "is_corrupt",
-    "transaction_id",
-    "event_time",
-    "store_id",
-    "customer_id",
-    "products",
-    "total_amount",
-]
-
-
 def _is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is exactly one JSON object (parsed = its from_json)."""
     ends_as_object = F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}")
