@@ -3,8 +3,9 @@
 Order: read and deduplicate the whole lake, then append new dates, new
 customers and finally new facts, so every fact's date and customer resolve.
 Facts that break a key or a column limit are appended to
-``fact_sales_rejects`` with their reason instead of failing the load.  The
-report counts the rows each write actually wrote.
+``fact_sales_rejects`` with their reason (each rejected row once, however
+often it is rejected) instead of failing the load.  The report counts the
+rows each write actually wrote, and every reject of the run.
 
 The load is idempotent: rerunning it over the same lake and the tables it
 just wrote inserts nothing, and loading the lake in two parts split by
@@ -32,6 +33,29 @@ from salesflow.sources.warehouse import ParquetWarehouse
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_inserted bigint, rows_rejected bigint"
 REJECTS_TABLE = "fact_sales_rejects"
+REJECTS_SCHEMA = "sale_id string, product_id int, store_id int, reason string, load_date date"
+
+
+def _kept_rejects(spark: SparkSession, store) -> DataFrame:
+    """The rejects already kept (none before the first load that rejects)."""
+    try:
+        return store.read(REJECTS_TABLE)
+    except Exception:
+        return spark.createDataFrame([], REJECTS_SCHEMA)
+
+
+def new_rejects(rejects: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rejects not kept yet: a rerun rejects the same rows again (they are
+    still not loaded) but the table holds each rejected row once."""
+    known = kept.select(
+        F.col("sale_id").alias("_s"), F.col("product_id").alias("_p"), F.col("reason").alias("_r")
+    ).distinct()
+    cond = (
+        F.col("sale_id").eqNullSafe(F.col("_s"))
+        & F.col("product_id").eqNullSafe(F.col("_p"))
+        & (F.col("reason") == F.col("_r"))
+    )
+    return rejects.join(known, cond, "left_anti")
 
 
 def scheduled_load_date(deduped: DataFrame) -> dt.date | None:
@@ -98,7 +122,11 @@ def load_warehouse(
             rejects = flagged.where(F.col("reason").isNotNull()).select(
                 "sale_id", "product_id", "store_id", "reason", F.lit(load_date).alias("load_date")
             )
-            n_rejected = _append_counted(rejects, store, REJECTS_TABLE)
+            # Every reject of this run is reported; each is kept only once.
+            n_rejected = rejects.count()
+            fresh = new_rejects(rejects, _kept_rejects(spark, store)).persist()
+            cached.append(fresh)
+            _append_counted(fresh, store, REJECTS_TABLE)
             n_facts = _append_counted(wh.loadable_facts(flagged), store, "fact_sales")
             counts["fact_sales"] = (n_facts, n_rejected)
         rows = [(t, rows_read, ins, rej) for t, (ins, rej) in counts.items()]
