@@ -61,3 +61,19 @@ def test_scans_are_pruned(spark, sf01):
     text = plan_text(lake.lake_approx_daily_distinct_customers(spark, sf01))
     schema = [ln for ln in text.splitlines() if ln.strip().startswith("ReadSchema")]
     assert schema and all("product_name" not in ln for ln in schema)
+
+
+def test_new_fact_rows_keep_dedupe_partitioning(spark, sf01):
+    from salesflow.plans import lake as lake_plans
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(lake_plans.lake_new_fact_rows(spark, sf01))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert operators(text, "SortMergeJoin") == 2
+    # Complete keys join on the deduplication's own partitioning; only the
+    # NULL-key branch partitions by the NULL-safe key expressions.
+    assert "hashpartitioning(sale_id" not in text
+    assert "hashpartitioning(transaction_id" in text
