@@ -7,7 +7,10 @@ Two sources deliver them:
   read from the earliest offset; Kafka's ``partition``, ``offset`` and
   ``timestamp`` are renamed to the names above.
 * files: a folder (or glob) of Parquet files already holding those columns,
-  such as a topic archive; useful for replays, backfills and tests.
+  such as a topic archive; useful for replays, backfills and tests;
+* text: a folder of JSON lines, one message per line, as
+  :func:`write_messages` publishes them.  Plain files carry no partition or
+  offset, so those are NULL and the broker time is the time of reading.
 """
 
 from __future__ import annotations
@@ -39,6 +42,14 @@ class TopicSource:
 
 
 def _normalize(df: DataFrame, fmt: str) -> DataFrame:
+    if fmt == "text":
+        return df.select(
+            F.lit(None).cast("string").alias("topic"),
+            F.lit(None).cast("int").alias("topic_partition"),
+            F.lit(None).cast("long").alias("topic_offset"),
+            F.current_timestamp().alias("broker_time"),
+            F.encode(F.col("value"), "UTF-8").alias("value"),
+        )
     if fmt == "kafka":
         return df.select(
             F.col("topic"),
@@ -90,7 +101,7 @@ def read_topic(
         }
         return _normalize(spark.read.format("kafka").options(**opts).load(), "kafka")
     reader = spark.read.format(source.format).options(**source.options)
-    if source.format != "parquet":
+    if source.format not in ("parquet", "text"):
         reader = reader.schema(TOPIC_RECORD)
     return spread(_normalize(reader.load(source.path), source.format), want)
 
@@ -100,13 +111,10 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     if source.format == "kafka":
         opts = {"startingOffsets": "earliest", **source.options}
         return _normalize(spark.readStream.format("kafka").options(**opts).load(), "kafka")
-    stream = (
-        spark.readStream.format(source.format)
-        .schema(TOPIC_RECORD)
-        .options(**source.options)
-        .load(source.path)
-    )
-    return _normalize(stream, source.format)
+    reader = spark.readStream.format(source.format).options(**source.options)
+    if source.format != "text":
+        reader = reader.schema(TOPIC_RECORD)
+    return _normalize(reader.load(source.path), source.format)
 
 
 def write_messages(

@@ -161,3 +161,24 @@ def test_weekly_sketch_union_within_bounds(spark, folder):
     for w, s, n in exact:
         est = got[(w, s)]
         assert abs(est - n) <= max(1, 0.05 * n)
+
+
+def test_published_folder_replays_through_the_decoder(spark, folder):
+    import tempfile
+
+    from salesflow.sources.topic import TopicSource, read_topic
+
+    target = os.path.join(tempfile.mkdtemp(prefix="run-"), "messages")
+    published = lake.republished_transactions(spark, folder, target)
+    records = read_topic(spark, TopicSource("text", path=target))
+    assert records.count() == published.count()
+    decoded = messages.decode_transactions(records)
+    assert decoded.where("is_corrupt").count() == 0
+    back = decoded.select(
+        "transaction_id", F.col("event_time").alias("sale_timestamp"), "store_id", "customer_id",
+        F.col("products").alias("items"), "total_amount",
+    )
+    want = lake.lake_baskets(spark, folder).where("transaction_id IS NOT NULL").select(
+        "transaction_id", "sale_timestamp", "store_id", "customer_id", "items", "total_amount"
+    )
+    assert spark_rows(back) == spark_rows(want)
