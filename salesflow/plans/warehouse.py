@@ -16,7 +16,7 @@ from salesflow.operators import constraints, reports, segments, star
 from salesflow.plans.inputs import Inputs
 from salesflow.schemas import DIM_PRODUCTS, DIM_STORES, WAREHOUSE_TABLES, TableSpec
 from salesflow.session import new_run_folder
-from salesflow.sources.warehouse import ParquetWarehouse
+from salesflow.sources.warehouse import JdbcWarehouse, ParquetWarehouse
 
 
 def warehouse_star(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +146,9 @@ def loadable_dimension_rows(source: DataFrame, spec: TableSpec) -> DataFrame:
     return unique.where(fits).select(*spec.columns)
 
 
-def init_warehouse(store, stores: DataFrame, products: DataFrame) -> dict[str, int]:
+def init_warehouse(
+    store: ParquetWarehouse | JdbcWarehouse, stores: DataFrame, products: DataFrame
+) -> dict[str, int]:
     """Create the five star tables and load the store and product dimensions.
 
     Returns rows loaded per table (0 for the tables the load job fills).

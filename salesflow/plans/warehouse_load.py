@@ -29,14 +29,16 @@ from salesflow.functions.times import date_of_key
 from salesflow.operators import warehouse as wh
 from salesflow.schemas import WAREHOUSE_TABLES
 from salesflow.session import new_run_folder, use_utc
-from salesflow.sources.warehouse import ParquetWarehouse
+from salesflow.sources.warehouse import JdbcWarehouse, ParquetWarehouse
+
+Warehouse = ParquetWarehouse | JdbcWarehouse
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_inserted bigint, rows_rejected bigint"
 REJECTS_TABLE = "fact_sales_rejects"
 REJECTS_SCHEMA = "sale_id string, product_id int, store_id int, reason string, load_date date"
 
 
-def _kept_rejects(spark: SparkSession, store) -> DataFrame:
+def _kept_rejects(spark: SparkSession, store: Warehouse) -> DataFrame:
     """The rejects already kept (none before the first load that rejects)."""
     try:
         return store.read(REJECTS_TABLE)
@@ -71,7 +73,7 @@ def scheduled_load_date_of_facts(facts: DataFrame) -> dt.date | None:
     return row["d"] if row else None
 
 
-def _append_counted(df: DataFrame, store, table: str) -> int:
+def _append_counted(df: DataFrame, store: Warehouse, table: str) -> int:
     """Append ``df`` (already persisted) and return the rows written."""
     if df.isEmpty():
         return 0
@@ -83,7 +85,7 @@ def _append_counted(df: DataFrame, store, table: str) -> int:
 def load_warehouse(
     spark: SparkSession,
     lake: DataFrame,
-    store,
+    store: Warehouse,
     stores: DataFrame,
     products: DataFrame,
     load_date: dt.date | None = None,
