@@ -5,14 +5,12 @@ that date extraction (``to_date``, ``hour``, window alignment) is done in UTC
 regardless of how the cluster is configured.
 
 Intermediate results and streaming checkpoints go under the shared folder the
-cluster names in ``spark.checkpoint.dir``.  Only when that setting is absent
-(a laptop or a unit test) is a private temporary folder created and recorded
-as the checkpoint directory.
+cluster names in ``spark.checkpoint.dir`` or, where that is unset, under the
+session's warehouse folder, which Spark also expects all executors to share.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,20 +26,10 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder, created locally only when unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The folder for intermediate data: the checkpoint folder, else the warehouse."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
-        try:
-            root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-        except Exception:
-            root = None
-    if not root:
-        root = tempfile.mkdtemp(prefix="salesflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     return root.rstrip("/")
 
 
