@@ -49,6 +49,7 @@ class _Tables:
             cls.space = np.zeros(256, dtype=bool)
             cls.space[[0x20, *range(0x09, 0x0E)]] = True
             cls.byte = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
+            cls.exact = cls.byte.copy()
             cls.byte[65:91] = cls.byte[97:123]
             cls.down = _powers(_INVERSE)
             cls.up = _powers(_MULTIPLIER)
@@ -115,24 +116,28 @@ def bounds(data: np.ndarray, offsets: np.ndarray, space: np.ndarray) -> tuple[np
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def _piece_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _piece_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool) -> np.ndarray:
     t = _Tables.get()
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(t.byte[data] * t.up[: len(data)], out=total[1:])
+    np.cumsum((t.byte if fold else t.exact)[data] * t.up[: len(data)], out=total[1:])
     return mix((total[end] - total[start]) * t.down[start])
 
 
-def _long_key(data: np.ndarray) -> np.uint64:
-    digest = hashlib.blake2b(data.tobytes().lower(), digest_size=8).digest()
+def _long_key(data: np.ndarray, fold: bool) -> np.uint64:
+    word = data.tobytes()
+    digest = hashlib.blake2b(word.lower() if fold else word, digest_size=8).digest()
     return np.frombuffer(digest, dtype=np.uint64)[0]
 
 
-def keys_between(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Keys of the byte ranges [start, end), which ascend and don't overlap."""
+def keys_between(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Keys of the byte ranges [start, end), which ascend and don't overlap.
+
+    ``fold`` gives A-Z and a-z the same keys.
+    """
     key = np.zeros(len(start), dtype=np.uint64)
     long = np.flatnonzero(end - start > LONG_WORD)
     for i in long:
-        key[i] = _long_key(data[start[i] : end[i]])
+        key[i] = _long_key(data[start[i] : end[i]], fold)
     at = 0
     while at < len(start):
         if end[at] - start[at] > LONG_WORD:
@@ -142,7 +147,7 @@ def keys_between(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
         to = max(int(np.searchsorted(end, origin + PIECE_BYTES, side="right")), at + 1)
         stop = long[np.searchsorted(long, at)] if len(long) and long[-1] >= at else to
         to = min(to, stop)
-        key[at:to] = _piece_keys(data[origin : end[to - 1]], start[at:to] - origin, end[at:to] - origin)
+        key[at:to] = _piece_keys(data[origin : end[to - 1]], start[at:to] - origin, end[at:to] - origin, fold)
         at = to
     return key
 
