@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm.samples import fold, labelled_sample
-from salesflow.llm.store import table
+from salesflow.llm.store import table, written
 from salesflow.llm.words import bounds, keys_between, mix, text_bytes, text_slices
 
 TERM_BITS = 30
@@ -79,20 +79,13 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def _chosen_terms(text: np.ndarray, term: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Terms common enough to take part in pairs, or tied to the label themselves."""
-    terms, at, count = np.unique(term, return_inverse=True, return_counts=True)
-    positive = np.bincount(at, label[text])
-    rate = label.mean()
-    z = (positive - count * rate) / np.sqrt(count * rate * (1 - rate) + 1e-9)
-    return terms[(count >= 4) & ((np.abs(z) > 4) | (count >= max(50, 0.02 * len(label))))]
-
-
 def fit(
-    text: np.ndarray, term: np.ndarray, label: np.ndarray, epochs: int = 30, rate: float = 0.2,
+    terms: np.ndarray, text: np.ndarray, at: np.ndarray, label: np.ndarray, epochs: int = 30, rate: float = 0.2,
     decay: float = 2e-5, seed: int = 7,
 ) -> FactorizationMachine:
-    """Trains on (text, term) incidences by mini-batches with per-weight step sizes.
+    """Trains by mini-batches with a step size for every weight.
+
+    Text ``text[i]`` holds ``terms[at[i]]``; texts ascend.
 
     Without both labels in the sample the model is constant at their share.
     """
@@ -101,11 +94,9 @@ def fit(
     if len(label) == 0 or label.min() == label.max():
         return FactorizationMachine(np.zeros(0, np.int64), bias, np.zeros(0), np.zeros((0, FACTORS)))
     random = np.random.default_rng(seed)
-    terms = _chosen_terms(text, term, label)
     model = FactorizationMachine(
         terms, bias, np.zeros(len(terms)), random.normal(0, 0.02, (len(terms), FACTORS))
     )
-    text, at = model.known(text, term)
     first = np.searchsorted(text, np.arange(len(label) + 1))
     seen_w, seen_v, seen_b = np.full(len(terms), 1e-3), np.full((len(terms), FACTORS), 1e-3), 1e-3
     for _ in range(epochs):
@@ -132,25 +123,64 @@ def fit(
     return model
 
 
+def _useful_terms(sample: DataFrame) -> np.ndarray:
+    """Terms tied to the label, or common enough to count in pairs."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.frombuffer(x, np.uint32) for x in batch.column("terms").to_pylist()]
+            label = np.repeat(batch.column("label").to_numpy(), [len(x) for x in found])
+            terms, at, count = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+            positive = np.bincount(at, label, len(terms)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(terms.astype(np.int64)), pa.array(count), pa.array(positive)],
+                names=["term", "n", "positive"],
+            )
+
+    total, rate = sample.agg(F.count("label"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+    expected = F.col("n") * rate
+    excess = F.abs(F.col("positive") - expected) / F.sqrt(expected * (1 - rate) + 1e-9)
+    terms = (
+        sample.mapInArrow(counted, "term long, n long, positive long")
+        .groupBy("term")
+        .agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
+        .where((F.col("n") >= 4) & ((excess > 4) | (F.col("n") >= max(50, 0.02 * total))))
+    )
+    return np.sort(terms.select("term").toArrow().column("term").to_numpy())
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> FactorizationMachine:
     """Fits the model on a sample of at most ``rows`` documents labelled in ``toxic``."""
 
+    def packed(batch: pa.RecordBatch, text: np.ndarray, term: np.ndarray) -> pa.RecordBatch:
+        cut = np.searchsorted(text, np.arange(1, batch.num_rows))
+        parts = [part.astype(np.uint32).tobytes() for part in np.split(term, cut)]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("label"), pa.array(parts, pa.binary())],
+            names=["doc_id", "label", "terms"],
+        )
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            text, term = _distinct(*terms_of(batch.column("text")), 1 << TERM_BITS)
-            cut = np.searchsorted(text, np.arange(1, batch.num_rows))
-            packed = [part.astype(np.uint32).tobytes() for part in np.split(term, cut)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("label"), pa.array(packed, pa.binary())],
-                names=["doc_id", "label", "terms"],
-            )
+            yield packed(batch, *_distinct(*terms_of(batch.column("text")), 1 << TERM_BITS))
 
+    schema = "doc_id long, label int, terms binary"
     sample = labelled_sample(docs.withColumn("doc_id", F.col("doc_id").cast("long")), labels, "toxic", rows)
-    found = sample.mapInArrow(hashed, "doc_id long, label int, terms binary").toArrow().sort_by("doc_id")
-    terms = [np.frombuffer(x, np.uint32) for x in found.column("terms").to_pylist()]
-    label = found.column("label").to_numpy().astype(float)
-    text = np.repeat(np.arange(len(terms)), [len(x) for x in terms])
-    return fit(text, np.concatenate([*terms, np.zeros(0, np.uint32)]).astype(np.int64), label)
+    sample = written(sample.mapInArrow(hashed, schema), "labelled-terms")
+    terms = _useful_terms(sample)
+
+    def useful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = FactorizationMachine(terms, 0.0, terms, terms)
+        for batch in batches:
+            found = [np.frombuffer(x, np.uint32) for x in batch.column("terms").to_pylist()]
+            text = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            yield packed(batch, *index.known(text, np.concatenate(found).astype(np.int64)))
+
+    found = sample.mapInArrow(useful, schema).toArrow().sort_by("doc_id")
+    held = [np.frombuffer(x, np.uint32) for x in found.column("terms").to_pylist()]
+    text = np.repeat(np.arange(len(held), dtype=np.int32), [len(x) for x in held])
+    at = np.concatenate([*held, np.zeros(0, np.uint32)]).astype(np.int32)
+    return fit(terms, text, at, found.column("label").to_numpy().astype(float))
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine, keep: list[str] | None = None) -> DataFrame:
