@@ -26,8 +26,9 @@ from salesflow.session import new_run_folder
 
 SEGMENT_TOKENS = 1 << 20
 RANK_BITS = 512
-SLICE_BYTES = 4 << 20
-CACHED_WORDS = 1 << 18
+SLICE_BYTES = 2 << 20
+CACHED_WORDS = 1 << 17
+WORDS_AT_ONCE = 4096
 MAGIC = b"DAC1"
 SEGMENTS = "first_id long, segment long, doc_ids array<long>, ends array<long>, codes binary"
 
@@ -112,10 +113,10 @@ class WordEncoder:
             self.known.clear()
         words = keys.tolist()
         new = [i for i, k in enumerate(words) if k not in self.known]
-        raw = data.tobytes()
-        text = [raw[start[first[i]] : end[first[i]]].decode("utf-8", "replace") for i in new]
-        for i, e in zip(new, self.tokenizer.encode_batch_fast(text, add_special_tokens=False), strict=True):
-            self.known[words[i]] = np.array(e.ids, dtype=np.uint32)
+        for part in (new[i : i + WORDS_AT_ONCE] for i in range(0, len(new), WORDS_AT_ONCE)):
+            text = [data[start[first[i]] : end[first[i]]].tobytes().decode("utf-8", "replace") for i in part]
+            for i, e in zip(part, self.tokenizer.encode_batch_fast(text, add_special_tokens=False), strict=True):
+                self.known[words[i]] = np.array(e.ids, dtype=np.uint32)
         coded = [self.known[k] for k in words]
         size = np.array([len(c) for c in coded], dtype=np.int64)
         flat = np.concatenate([*coded, np.zeros(0, np.uint32)])

@@ -23,7 +23,7 @@ from salesflow.llm.words import bounds, keys_between, mix, text_bytes, text_slic
 
 TERM_BITS = 30
 BEGINNINGS = (4, 7, 10)
-SAMPLE_ROWS = 16_000
+SAMPLE_ROWS = 10_000
 FACTORS = 4
 THRESHOLD = 0.3
 
