@@ -127,8 +127,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
             queries = jobs.start_sales_job(
                 spark, source, read(args.stores), read(args.products), paths, serving, settings
             )
-        for q in queries:
-            q.awaitTermination()
+        if args.available_now:
+            for q in queries:
+                q.awaitTermination()
+        else:
+            spark.streams.awaitAnyTermination()
+            for q in queries:
+                q.stop()
     elif args.command == "dashboard":
         def view():
             try:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesflow.functions.text import WHITE_SPACE
 from salesflow.schemas import AMOUNT
 
 # A decimal number as text: optional sign, digits with an optional fraction,
@@ -34,6 +35,6 @@ def parse_money_text(text: Column, precision: int = 18) -> Column:
     Surrounding white space is ignored; anything that is not a decimal number
     (such as 'N/A'), and numbers too large for the type, give NULL.
     """
-    t = F.trim(text)
+    t = F.trim(text, F.lit(WHITE_SPACE))
     exact = t.try_cast("decimal(38,18)")
     return F.when(t.rlike(DECIMAL_TEXT), F.round(exact, 2).try_cast(f"decimal({precision},2)"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from salesflow.schemas import SERVING_KEY_PREFIX
 
+WHITE_SPACE = " \t\n\v\f\r"
+
 
 def serving_key(store_name: Column) -> Column:
     """Serving-table key of a store: the prefix followed by the exact name."""
@@ -15,7 +17,7 @@ def serving_key(store_name: Column) -> Column:
 
 def normalized_category(category: Column) -> Column:
     """Category trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.trim(category))
+    return F.lower(F.trim(category, F.lit(WHITE_SPACE)))
 
 
 def key_text(value: Column) -> Column:

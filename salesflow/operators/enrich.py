@@ -31,7 +31,7 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Da
     return F.broadcast(dim) if n <= max_rows else dim
 
 
-def require_unique_ids(dim: DataFrame, key: str, name: str, show: int = 20) -> int:
+def require_unique_ids(dim: DataFrame, key: str, name: str) -> int:
     """Fail, naming the ids, when ``key`` repeats in ``dim``; return its rows.
 
     A repeated id would multiply every sale line of that id in the join.
@@ -41,7 +41,7 @@ def require_unique_ids(dim: DataFrame, key: str, name: str, show: int = 20) -> i
     per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     stats = per_key.agg(F.sum("n").alias("rows"), F.max("n").alias("most")).first()
     if stats["most"] is not None and stats["most"] > 1:
-        repeated = per_key.where(F.col("n") > 1).orderBy(key).limit(show).collect()
+        repeated = per_key.where(F.col("n") > 1).orderBy(key).collect()
         ids = ", ".join(f"{r[key]} ({r['n']} rows)" for r in repeated)
         raise DuplicateDimensionKeys(f"{name} repeats {key}: {ids}")
     return int(stats["rows"] or 0)

@@ -323,81 +323,3 @@ def quarantine_daily_summary(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"),
         F.count_distinct("topic_partition").alias("n_partitions"),
     )
-
-
-WATERMARK_COLUMNS = [
-    "delay_minutes",
-    "n_records",
-    "n_lines",
-    "dropped_records",
-    "dropped_lines",
-    "dropped_share",
-]
-
-
-def watermark_loss_estimate(
-    decoded: DataFrame,
-    delays_minutes: tuple[int, ...] = (1, 2, 5, 10, 30, 60),
-    trigger_seconds: int = 60,
-    window_seconds: int = 60,
-) -> DataFrame:
-    """What a watermarked window aggregate would drop, per watermark delay.
-
-    The topic is replayed in broker-time order with one micro-batch per
-    ``trigger_seconds``.  The watermark in force for a batch is the newest
-    event time of all earlier batches minus the delay; a record is dropped
-    when the end of its event-time window is at or before that watermark.
-    Only records with an event time count.
-
-    The running maximum is computed in two levels so no task holds the whole
-    series: per-batch maxima are prefixed within each broker day (a window
-    partitioned by day) and combined with the prefix over earlier days (one
-    row per day).
-    """
-    timed = decoded.where(~F.col("is_corrupt") & F.col("event_time").isNotNull()).select(
-        F.floor(F.unix_seconds("broker_time") / trigger_seconds).alias("batch"),
-        F.unix_micros("event_time").alias("event_us"),
-        F.greatest(F.coalesce(F.size("products"), F.lit(0)), F.lit(0)).cast("long").alias("lines"),
-    )
-    batches = timed.groupBy("batch").agg(F.max("event_us").alias("batch_max"))
-    per_day = 86400 // trigger_seconds
-    batches = batches.withColumn("day", F.floor(F.col("batch") / per_day))
-    earlier_in_day = Window.partitionBy("day").orderBy("batch").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    days = batches.groupBy("day").agg(F.max("batch_max").alias("day_max"))
-    # One row per broker day reaches this window.
-    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("day", F.max("day_max").over(earlier_days).alias("before_day"))
-    seen = batches.select(
-        "batch", "day", F.max("batch_max").over(earlier_in_day).alias("before_in_day")
-    ).join(days, "day")
-    seen = seen.select("batch", F.greatest("before_in_day", "before_day").alias("seen_us"))
-    delays = F.explode(F.array(*[F.lit(d) for d in delays_minutes])).alias("delay_minutes")
-    delay_us = F.col("delay_minutes").cast("long") * 60_000_000
-    marks = seen.select("batch", delays, "seen_us").select(
-        "batch", "delay_minutes", (F.col("seen_us") - delay_us).alias("mark_us")
-    )
-    window_us = window_seconds * 1_000_000
-    window_end = (F.floor(F.col("event_us") / window_us) + 1) * window_us
-    judged = timed.join(marks, "batch").select(
-        "delay_minutes",
-        "lines",
-        F.coalesce(window_end <= F.col("mark_us"), F.lit(False)).alias("dropped"),
-    )
-    out = judged.groupBy("delay_minutes").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.sum("lines").alias("n_lines"),
-        F.count(F.when(F.col("dropped"), 1)).alias("dropped_records"),
-        F.coalesce(F.sum(F.when(F.col("dropped"), F.col("lines"))), F.lit(0)).cast("long").alias(
-            "dropped_lines"
-        ),
-    )
-    return out.select(
-        F.col("delay_minutes").cast("int").alias("delay_minutes"),
-        "n_records",
-        F.col("n_lines").cast("long").alias("n_lines"),
-        "dropped_records",
-        "dropped_lines",
-        (F.col("dropped_records") / F.col("n_records")).cast("double").alias("dropped_share"),
-    )

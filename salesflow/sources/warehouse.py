@@ -32,16 +32,18 @@ class ParquetWarehouse:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
     def read(self, table: str) -> DataFrame:
         """The table; an empty frame with the declared schema if absent."""
         try:
             return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
             spec = SPECS.get(table)
-            if spec is None:
+            if spec is None or error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], spec.schema)
 

@@ -41,7 +41,7 @@ def test_s3a_settings():
     assert "spark.hadoop.fs.s3a.access.key" not in s3a_settings("http://x")
 
 
-def test_serving_table_versions_and_replays(spark):
+def test_serving_table_merges_and_replays(spark):
     table = ServingTable(spark, tempfile.mkdtemp(prefix="run-")).create(
         spark.createDataFrame(
             [("live_metrics:store:A", "2025-01-01 10:05:00", "5.00"), ("live_metrics:store:B", None, "1.00")],
@@ -55,15 +55,16 @@ def test_serving_table_versions_and_replays(spark):
          ("live_metrics:store:C", dt.datetime(2025, 1, 1, 9, 0), "2025-01-01 09:00:00", "3.00")],
         schema,
     ).withColumn("window_end", F.to_utc_timestamp("window_end", "UTC"))
-    assert table.merge(older, 1) is True
+    assert table.merge(older) == 1
     got = {r["key"]: (r["last_updated"], r["total_sales_last_minute"]) for r in table.read().collect()}
     assert got == {
         "live_metrics:store:A": ("2025-01-01 10:05:00", "5.00"),
         "live_metrics:store:B": ("2025-01-01 09:00:00", "2.00"),
         "live_metrics:store:C": ("2025-01-01 09:00:00", "3.00"),
     }
-    assert table.merge(older, 1) is False
-    assert table.version() == 1
+    before = sorted(table.read().collect())
+    assert table.merge(older) == 2
+    assert sorted(table.read().collect()) == before
 
 
 def test_push_latest_never_goes_back(spark):
