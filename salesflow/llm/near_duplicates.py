@@ -40,7 +40,8 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
     key, sets = words.key, []
     running = key.copy()
     for i in range(1, size):
-        running[: len(key) - i] = mix(running[: len(key) - i]) + key[i:]
+        n = max(len(key) - i, 0)
+        running[:n] = mix(running[:n]) + key[i:]
     running = mix(running)
     for a, b in zip(words.offsets[:-1], words.offsets[1:], strict=True):
         if b - a >= size:
