@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import baskets, forecast, reports, warehouse, windows
+from salesflow.operators import baskets, forecast, prices, reports, warehouse, windows
 from salesflow.plans import warehouse_load
 from salesflow.plans.inputs import Inputs
 from salesflow.session import new_run_folder
@@ -159,6 +159,11 @@ def lake_live_vs_gold(spark: SparkSession, folder: str) -> DataFrame:
     return reports.live_vs_gold_reconciliation(lake, warehouse.dedupe_sale_lines(lake))
 
 
+def lake_price_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines with a price far from the product's typical one."""
+    return prices.price_anomalies(Inputs(spark, folder).lake())
+
+
 def lake_store_daily_forecast(
     spark: SparkSession, folder: str, horizon_days: int = 28
 ) -> DataFrame:
@@ -336,3 +341,21 @@ SELECT r.sale_date, r.store_id,
 FROM raw r LEFT JOIN ded d
   ON r.sale_date = d.sale_date AND r.store_id IS NOT DISTINCT FROM d.store_id
 """
+
+PRICE_ANOMALIES_SQL = """
+WITH line AS (SELECT DISTINCT * FROM lake_sales),
+priced AS (
+  SELECT product_id, unit_price, count(*) OVER p AS n, row_number() OVER (p ORDER BY unit_price) AS r,
+         count(*) OVER () AS all_n, row_number() OVER (ORDER BY unit_price) AS all_r
+  FROM line WHERE unit_price > 0 WINDOW p AS (PARTITION BY product_id)
+),
+own AS (SELECT product_id, unit_price AS own FROM priced WHERE r = (n + 1) // 2 AND n >= 3 AND product_id IS NOT NULL),
+common AS (SELECT unit_price AS common FROM priced WHERE all_r = (all_n + 1) // 2),
+held AS (
+  SELECT line.*, coalesce(own, common) AS typical_price, CASE WHEN own IS NULL THEN 100 ELSE 10 END AS f
+  FROM line LEFT JOIN own USING (product_id) CROSS JOIN common WHERE unit_price IS NOT NULL
+)
+SELECT transaction_id, sale_timestamp, store_id, product_id, quantity, unit_price, typical_price,
+       CASE WHEN unit_price >= f * typical_price THEN 'high' ELSE 'low' END AS reason
+FROM held WHERE unit_price >= f * typical_price OR unit_price * f <= typical_price
+"""
