@@ -6,8 +6,9 @@ symbols, hashed) gives the odds it has seen in the corpus.  A gate chosen by how
 often each context was seen picks the weights that combine the predictions;
 the weights are learned online on documents whose bits the predictors haven't
 counted, and a last table refines the result by how such predictions turned
-out.  Each text then weighs this model against plain word frequencies by how
-well either does on it.  The sum over all bits is the probability of the whole text.
+out.  Every word's probability is a blend of this model and plain word
+frequencies; each text weighs the possible shares of the two by how well they do
+on it.  The product over all words is the probability of the whole text.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ GATES = 128
 BINS = 33
 RATE = 0.05
 STEP_BYTES = 1 << 16
+SHARES = (0.001, 0.05, 0.2, 0.4, 0.6, 0.8, 0.95, 0.999)
 END = np.uint64(0)
 SPELLED = 1
 _C1, _C2 = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
@@ -204,6 +206,16 @@ class Mixer:
             self.weights += (rate * slope / np.sqrt(squares)).astype(np.float32)
 
 
+def blended(mixed: np.ndarray, plain: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each text's probability from those of its tokens in two models.
+
+    A token's probability is a fixed share of one model's and the rest of the
+    other's; a text's is the mean over all ``SHARES``.
+    """
+    by_share = [np.add.reduceat(np.logaddexp(mixed + np.log(s), plain + np.log(1 - s)), first[:-1]) for s in SHARES]
+    return np.logaddexp.reduce(by_share, axis=0) - np.log(len(SHARES))
+
+
 def _ids(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -336,8 +348,7 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
             if len(own.counts):
                 base[ranked] += np.log10(own.counts[at[ranked]] + 1)
             size = np.diff(text_bytes(texts)[1])
-            both = np.logaddexp(np.add.reduceat(natural, first[:-1]), np.add.reduceat(plain, first[:-1]))
-            score = (both - np.log(2)) / np.log(10)
+            score = blended(natural, plain, first) / np.log(10)
             owner = np.repeat(np.arange(len(texts)), np.diff(first))
             ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(texts))))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
