@@ -1,6 +1,6 @@
 """Command-line entry points for the scheduled and long-running jobs.
 
-    python -m salesflow load-warehouse --lake L --warehouse W --stores S --products P [--load-date D]
+    python -m salesflow load-warehouse --lake L --warehouse W --stores S --products P --load-date D
     python -m salesflow init-warehouse --warehouse W --stores S --products P
     python -m salesflow stream --layer bronze|silver|quarantine|all --topic T --root R
                                [--stores S --products P] [--kafka-servers H] [--available-now]
@@ -27,7 +27,7 @@ from salesflow.session import use_utc
 from salesflow.sources.lake import read_lake
 from salesflow.sources.serving import ServingTable
 from salesflow.sources.topic import TopicSource
-from salesflow.sources.warehouse import ParquetWarehouse
+from salesflow.sources.warehouse import JdbcWarehouse, ParquetWarehouse
 from salesflow.streaming import jobs
 from salesflow.streaming.jobs import JobPaths, StreamSettings
 
@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--warehouse", required=True)
     load.add_argument("--stores", required=True)
     load.add_argument("--products", required=True)
-    load.add_argument("--load-date", type=dt.date.fromisoformat)
+    load.add_argument("--load-date", type=dt.date.fromisoformat, required=True)
 
     init = sub.add_parser("init-warehouse", help="create the star tables and load the dimensions")
     init.add_argument("--warehouse", required=True)
@@ -74,6 +74,13 @@ def _source(args) -> TopicSource:
     return TopicSource("parquet", path=args.topic)
 
 
+def _warehouse(spark: SparkSession, place: str) -> ParquetWarehouse | JdbcWarehouse:
+    """A database for a ``jdbc:`` address, with its user in the address; else a folder."""
+    if place.startswith("jdbc:"):
+        return JdbcWarehouse(spark, place, {})
+    return ParquetWarehouse(spark, place)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = use_utc(spark or SparkSession.builder.appName(f"salesflow-{args.command}").getOrCreate())
@@ -83,7 +90,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         report = load_warehouse(
             spark,
             read_lake(spark, args.lake),
-            ParquetWarehouse(spark, args.warehouse),
+            _warehouse(spark, args.warehouse),
             read(args.stores),
             read(args.products),
             args.load_date,
@@ -91,7 +98,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         report.show(truncate=False)
     elif args.command == "init-warehouse":
         loaded = warehouse_plans.init_warehouse(
-            ParquetWarehouse(spark, args.warehouse), read(args.stores), read(args.products)
+            _warehouse(spark, args.warehouse), read(args.stores), read(args.products)
         )
         for table, rows in loaded.items():
             print(f"{table}\t{rows}")

@@ -23,3 +23,13 @@ def normalized_category(category: Column) -> Column:
 def key_text(value: Column) -> Column:
     """A key value as text; integers print as plain decimal digits."""
     return value.cast("string")
+
+
+def spread_nulls(key: str, *others: str) -> Column:
+    """A text join key whose NULLs become many values that match no real key.
+
+    NULL keys match nothing, but a shuffle sends them all to one task.  These
+    values, made from the row's ``others``, go to different tasks.  Also ask
+    for ``key IS NOT NULL`` in the join.
+    """
+    return F.coalesce(F.col(key), F.concat(F.lit("\0"), F.xxhash64(*others).cast("string")))

@@ -11,9 +11,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from salesflow.functions.text import key_text
-from salesflow.operators.enrich import broadcast_if_small
+from salesflow.functions.text import key_text, spread_nulls
 
 
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,16 +59,17 @@ def orphans(facts: DataFrame, fk_dims: dict[str, DataFrame]) -> DataFrame:
     as its key.  Equal findings are grouped per (sale_id, product_id,
     fk_column, fk_value) with n_rows the number of fact rows behind them.
     The facts are read once: each key is flagged by a left join against the
-    dimension's distinct keys (broadcast when small), and each fact row
-    yields one finding per unmatched key.
+    dimension's distinct keys, and each fact row yields one finding per
+    unmatched key.  NULL text keys are spread over the tasks of a join.
     """
     flagged = facts.select("sale_id", "product_id", *[c for c in fk_dims if c != "product_id"])
     for column, dim in fk_dims.items():
-        known = broadcast_if_small(
-            dim.select(column).where(F.col(column).isNotNull()).distinct()
-            .withColumn(f"_known_{column}", F.lit(True))
-        )
-        flagged = flagged.join(known, column, "left")
+        known = dim.select(F.col(column).alias(f"_known_{column}")).dropna().distinct()
+        key = F.col(column)
+        if facts.schema[column].dataType == StringType():
+            key = spread_nulls(column, "sale_id", "product_id")
+        same = (key == F.col(f"_known_{column}")) & F.col(column).isNotNull()
+        flagged = flagged.join(known, same, "left")
     candidates = [
         F.when(
             F.col(column).isNotNull() & F.col(f"_known_{column}").isNull(),

@@ -1,9 +1,7 @@
 """Enriching sale lines with store and product attributes (bronze to silver).
 
-Dimensions are small, slowly changing tables.  They are broadcast to the
-line scan when their row count is within a checked bound; beyond it the join
-is left to the planner (a shuffle join with adaptive skew handling), so a
-dimension that grows never blows up executor memory.
+Dimensions are plain left joins: Spark broadcasts one whose size is under
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles the others.
 """
 
 from __future__ import annotations
@@ -13,46 +11,20 @@ from pyspark.sql import functions as F
 
 from salesflow.schemas import SILVER_COLUMNS
 
-# Row bound under which a dimension is broadcast.  A product row is about
-# 100 bytes once decoded, so this keeps a broadcast well under 100 MB.
-BROADCAST_MAX_ROWS = 500_000
-
 
 class DuplicateDimensionKeys(ValueError):
     """A dimension holds the same id in more than one row."""
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count runs on the dimension only; the bound is checked, not assumed.
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def require_unique_ids(dim: DataFrame, key: str, name: str) -> int:
-    """Fail, naming the ids, when ``key`` repeats in ``dim``; return its rows.
+def require_unique_ids(dim: DataFrame, key: str, name: str) -> None:
+    """Fail, naming all ids that repeat, when ``key`` isn't unique in ``dim``.
 
     A repeated id would multiply every sale line of that id in the join.
-    One aggregate job answers both questions (row count, any repeat); the
-    offending ids are listed only when there are some.
     """
-    per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    stats = per_key.agg(F.sum("n").alias("rows"), F.max("n").alias("most")).first()
-    if stats["most"] is not None and stats["most"] > 1:
-        repeated = per_key.where(F.col("n") > 1).orderBy(key).collect()
+    repeated = dim.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").orderBy(key).collect()
+    if repeated:
         ids = ", ".join(f"{r[key]} ({r['n']} rows)" for r in repeated)
         raise DuplicateDimensionKeys(f"{name} repeats {key}: {ids}")
-    return int(stats["rows"] or 0)
-
-
-def checked_dimension(
-    dim: DataFrame, key: str, name: str, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """``dim`` after the uniqueness check, marked for broadcast if small enough."""
-    rows = require_unique_ids(dim, key, name)
-    return F.broadcast(dim) if rows <= max_rows else dim
 
 
 def with_products(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -70,15 +42,14 @@ def with_stores(lines: DataFrame, stores: DataFrame) -> DataFrame:
 def prepare_dimensions(
     stores: DataFrame, products: DataFrame, check_unique: bool = True
 ) -> tuple[DataFrame, DataFrame]:
-    """Project, check and size-gate the two dimensions for enrichment."""
-    s = stores.select("store_id", "store_name", "city")
-    p = products.select("product_id", "product_name", "category")
+    """The columns of the two dimensions that enrichment adds, ids checked for repeats."""
     if check_unique:
-        return (
-            checked_dimension(s, "store_id", "store dimension"),
-            checked_dimension(p, "product_id", "product dimension"),
-        )
-    return broadcast_if_small(s), broadcast_if_small(p)
+        require_unique_ids(stores, "store_id", "store dimension")
+        require_unique_ids(products, "product_id", "product dimension")
+    return (
+        stores.select("store_id", "store_name", "city"),
+        products.select("product_id", "product_name", "category"),
+    )
 
 
 def enrich_sales(
@@ -98,7 +69,7 @@ UNKNOWN_KEY_COLUMNS = ["dimension", "key_value", "n_lines", "n_transactions", "l
 
 def _flag_ids(df: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
     """``df`` with ``flag`` true where ``key`` has a ``dim`` row (no row multiplied)."""
-    ids = broadcast_if_small(dim.select(key).distinct().withColumn(flag, F.lit(True)))
+    ids = dim.select(key).distinct().withColumn(flag, F.lit(True))
     return df.join(ids, key, "left")
 
 
@@ -106,7 +77,7 @@ def unknown_dimension_keys(lines: DataFrame, stores: DataFrame, products: DataFr
     """Sale lines whose store or product id has no dimension row, per id.
 
     A NULL id counts as unmatched and forms one group.  Every delivery counts.
-    One pass over the lines: both ids are flagged by (broadcast) left joins,
+    One pass over the lines: both ids are flagged by left joins,
     each line yields its findings, and one aggregate groups them.
     """
     flagged = _flag_ids(

@@ -6,11 +6,15 @@ message schema (permissive: a field of the wrong JSON type becomes NULL on its
 own, the rest of the record survives).  Two extra checks run only on the few
 records that need them, inside ``CASE`` branches:
 
-* a payload that did not parse cleanly is checked with ``json_object_keys``
-  to tell a record with one bad field from one that is not a JSON object;
-* Spark's decimal reader accepts quoted numbers, which the message format
-  does not, so payloads with a quoted price or total are re-read with a
-  double-typed shadow schema whose reader rejects strings.
+* a payload that did not parse cleanly is checked with ``json_array_length``
+  and ``json_object_keys`` to tell a record with one bad field from one that
+  is not a single JSON object;
+* Spark's readers take quoted numbers as decimals and numbers as text, and give
+  up a whole array for one element of another type.  Payloads with such fields
+  are read again as variants, which keep every value's own type.
+
+The payload is parsed as the only element of an array, as the parser ignores
+whatever follows a complete value.
 """
 
 from __future__ import annotations
@@ -26,52 +30,48 @@ from salesflow.functions.times import parse_event_time
 from salesflow.schemas import BRONZE_COLUMNS, ITEM, MESSAGE
 
 _CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(MESSAGE.fields + [T.StructField(_CORRUPT, T.StringType())])
-# Numbers only: the double reader rejects quoted text.
-_NUMBER_SHADOW = T.StructType(
-    [
-        T.StructField(
-            "products", T.ArrayType(T.StructType([T.StructField("unit_price", T.DoubleType())]))
-        ),
-        T.StructField("total_amount", T.DoubleType()),
-    ]
+_PARSE_SCHEMA = T.StructType(
+    [T.StructField("m", T.ArrayType(MESSAGE)), T.StructField(_CORRUPT, T.StringType())]
+)
+_VARIANTS = "transaction_id variant, customer_id variant, products array<variant>, total_amount variant"
+_ODD_TYPES = (
+    r'"(?:(?:unit_price|total_amount)"\s*:\s*"|(?:transaction_id|customer_id)"\s*:\s*[^"\sn])'
 )
-_QUOTED_MONEY = r'"(unit_price|total_amount)"\s*:\s*"'
-_JSON_BLANKS = " \t\r\n"
+
 
 def _is_json_object(text: Column, parsed: Column) -> Column:
     """True when the text is exactly one JSON object (parsed = its from_json)."""
-    ends_as_object = F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}")
-    clean = parsed[_CORRUPT].isNull()
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(~ends_as_object, F.lit(False))
-        .when(clean, F.lit(True))
-        .otherwise(F.json_object_keys(text).isNotNull())
-    )
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(
+        parsed[_CORRUPT].isNull(), (F.size(parsed["m"]) == 1) & F.get(parsed["m"], F.lit(0)).isNotNull()
+    ).otherwise(F.coalesce(one_value, F.lit(False)) & F.json_object_keys(text).isNotNull())
 
 
-def _checked_money(text: Column, parsed: Column) -> tuple[Column, Column]:
-    """(products, total_amount) with quoted numbers turned into NULL."""
-    quoted = text.rlike(_QUOTED_MONEY)
-    shadow = F.from_json(text, _NUMBER_SHADOW)
+def _is_type(value: Column, *names: str) -> Column:
+    return F.schema_of_variant(value).rlike(f"^({'|'.join(names)})")
 
-    def item(typed: Column, number: Column) -> Column:
-        return F.when(typed.isNull(), F.lit(None).cast(ITEM)).otherwise(
-            F.struct(
-                typed["product_id"].alias("product_id"),
-                typed["quantity"].alias("quantity"),
-                F.when(number["unit_price"].isNotNull(), typed["unit_price"]).alias("unit_price"),
-            )
-        )
 
-    products = F.when(
-        quoted, F.zip_with(parsed["products"], shadow["products"], item)
-    ).otherwise(parsed["products"])
-    total = F.when(
-        quoted & shadow["total_amount"].isNull(), F.lit(None).cast(MESSAGE["total_amount"].dataType)
-    ).otherwise(parsed["total_amount"])
-    return products, total
+def _number(value: Column, read: Column) -> Column:
+    return F.when(_is_type(value, "BIGINT", "DECIMAL", "DOUBLE"), read)
+
+
+def _strictly_typed(text: Column, parsed: Column, message: Column) -> dict[str, Column]:
+    """Fields whose values Spark would convert, with those of another JSON type as NULL."""
+    odd = text.rlike(_ODD_TYPES) | (parsed[_CORRUPT].isNotNull() & message["products"].isNull())
+    exact = F.from_json(text, _VARIANTS)
+
+    def item(value: Column) -> Column:
+        read = F.from_json(F.to_json(value), ITEM)
+        price = F.try_variant_get(value, "$.unit_price", "variant")
+        return F.when(_is_type(value, "OBJECT"), read.withField("unit_price", _number(price, read["unit_price"])))
+
+    strict = {
+        "transaction_id": F.when(_is_type(exact["transaction_id"], "STRING"), message["transaction_id"]),
+        "customer_id": F.when(_is_type(exact["customer_id"], "STRING"), message["customer_id"]),
+        "products": F.transform(exact["products"], item),
+        "total_amount": _number(exact["total_amount"], message["total_amount"]),
+    }
+    return {name: F.when(odd, value).otherwise(message[name]) for name, value in strict.items()}
 
 
 def decode_transactions(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -85,7 +85,8 @@ def decode_transactions(records: DataFrame, carry: tuple[str, ...] = ()) -> Data
     Columns named in ``carry`` are passed through after the decoded ones.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    alone = F.concat(F.lit('{"m":['), text, F.lit("]}"))
+    parsed = F.from_json(alone, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
     # The parse is evaluated inside a generator.  Catalyst pushes filters
     # through projections by substituting aliases, which would copy the
     # whole from_json into every later filter (for instance the one inferred
@@ -94,16 +95,17 @@ def decode_transactions(records: DataFrame, carry: tuple[str, ...] = ()) -> Data
     # output, so here the payload is parsed exactly once per record.
     parsed_once = F.inline(F.array(F.struct(text.alias("_text"), parsed.alias("_m"))))
     step = records.select("topic_partition", "topic_offset", "broker_time", *carry, parsed_once)
-    t, m = F.col("_text"), F.col("_m")
-    usable = t.isNotNull() & F.coalesce(F.is_valid_utf8(t), F.lit(False)) & _is_json_object(t, m)
-    products, total = _checked_money(t, m)
+    t, parse = F.col("_text"), F.col("_m")
+    m = F.get(parse["m"], F.lit(0))
+    usable = t.isNotNull() & F.coalesce(F.is_valid_utf8(t), F.lit(False)) & _is_json_object(t, parse)
+    typed = _strictly_typed(t, parse, m)
     step = step.select(
         "topic_partition",
         "topic_offset",
         "broker_time",
         "_text",
         "_m",
-        (~usable).alias("is_corrupt"),
+        (~F.coalesce(usable, F.lit(False))).alias("is_corrupt"),
         *carry,
     )
 
@@ -115,12 +117,12 @@ def decode_transactions(records: DataFrame, carry: tuple[str, ...] = ()) -> Data
         "topic_offset",
         "broker_time",
         "is_corrupt",
-        keep(m["transaction_id"], "transaction_id"),
+        keep(typed["transaction_id"], "transaction_id"),
         keep(parse_event_time(m["timestamp_utc"]), "event_time"),
         keep(m["store_id"], "store_id"),
-        keep(m["customer_id"], "customer_id"),
-        keep(products, "products"),
-        keep(total, "total_amount"),
+        keep(typed["customer_id"], "customer_id"),
+        keep(typed["products"], "products"),
+        keep(typed["total_amount"], "total_amount"),
         *carry,
     )
 

@@ -10,8 +10,9 @@ all columns ascending, NULLs last.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesflow.operators.enrich import broadcast_if_small
+from salesflow.functions.text import spread_nulls
 from salesflow.operators.warehouse import first_per_key
 
 STAR_COLUMNS = [
@@ -43,8 +44,8 @@ def one_row_per_key(dim: DataFrame, key: str) -> DataFrame:
 
 
 def dimension(dim: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """A deduplicated, projected dimension, broadcast when provably small."""
-    return broadcast_if_small(one_row_per_key(dim.select(key, *columns), key))
+    """A dimension's key and ``columns``, one row per key."""
+    return one_row_per_key(dim.select(key, *columns), key)
 
 
 def sales_star(
@@ -56,20 +57,19 @@ def sales_star(
 ) -> DataFrame:
     """Every fact row once, with the attributes of its four dimensions.
 
-    No match (or a NULL key) leaves the attributes NULL.  Stores, products
-    and dates are broadcast; the customer dimension grows with the business
-    and, past the broadcast bound, joins by shuffle.  There, facts without a
-    customer (or one very large customer) make one oversized partition,
-    which adaptive execution's skew-join handling splits across tasks.
+    No match (or a NULL key) leaves the attributes NULL.  Customers grow with
+    the business and join by shuffle once they are too many to broadcast;
+    facts without a customer are spread over all tasks of that join.
     """
     s = dimension(stores, "store_id", ["store_name", "city", "governorate"])
     p = dimension(products, "product_id", ["product_name", "category"])
     d = dimension(dates, "date_key", ["full_date", "day_of_week", "month", "year"])
-    c = dimension(customers, "customer_id", ["join_date"])
+    c = dimension(customers, "customer_id", ["join_date"]).withColumnRenamed("customer_id", "_customer")
+    same_customer = spread_nulls("customer_id", "sale_id", "product_id") == F.col("_customer")
     out = (
         facts.join(s, "store_id", "left")
         .join(p, "product_id", "left")
         .join(d, "date_key", "left")
-        .join(c, "customer_id", "left")
+        .join(c, same_customer & F.col("customer_id").isNotNull(), "left")
     )
     return out.select(*STAR_COLUMNS)

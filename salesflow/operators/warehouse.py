@@ -9,13 +9,13 @@ flood of NULL keys) collapses map-side instead of landing in one task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.times import date_key, date_of_key, month_name, utc_date, weekday_name
-from salesflow.operators.enrich import broadcast_if_small
 from salesflow.schemas import FACT_SALES, PRICE, SILVER_COLUMNS
 
 LINE_KEY = ("transaction_id", "product_id")
@@ -33,6 +33,9 @@ KEEP_ORDER = (
     "category",
 )
 
+# What a fact row is made of.
+FACT_SOURCE = (*LINE_KEY, *KEEP_ORDER[:6])
+
 FACT_COLUMNS = [
     "sale_id",
     "date_key",
@@ -60,13 +63,22 @@ def first_per_key(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...])
     return best.select(*[F.col(c) if c in keys else F.col(f"_kept.{c}").alias(c) for c in df.columns])
 
 
-def dedupe_sale_lines(lines: DataFrame) -> DataFrame:
+def dedupe_sale_lines(lines: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """One silver row per (transaction_id, product_id), chosen deterministically.
 
     A NULL in either key counts as one value.  Redelivered copies collapse to
-    one row, and so does a product listed twice in one basket.
+    one row, and so does a product listed twice in one basket.  Only
+    ``columns`` are returned; ties are broken no further than the last of
+    them, which gives the same values and reads and shuffles less.
     """
-    return first_per_key(lines.select(*SILVER_COLUMNS), LINE_KEY, KEEP_ORDER)
+    order = KEEP_ORDER[: max((KEEP_ORDER.index(c) + 1 for c in columns if c in KEEP_ORDER), default=1)]
+    needed = [c for c in SILVER_COLUMNS if c in LINE_KEY or c in order]
+    return first_per_key(lines.select(*needed), LINE_KEY, order).select(*columns)
+
+
+def lake_facts(lines: DataFrame) -> DataFrame:
+    """Fact rows of the deduplicated silver rows ``lines``."""
+    return fact_rows(dedupe_sale_lines(lines, FACT_SOURCE))
 
 
 def fact_rows(deduped: DataFrame) -> DataFrame:
@@ -107,7 +119,7 @@ def new_dim_dates(deduped: DataFrame, existing_dates: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("date_key", date_key(F.col("full_date")))
     )
-    known = broadcast_if_small(existing_dates.select("date_key").distinct())
+    known = existing_dates.select("date_key").distinct()
     return calendar_rows(sale_dates.join(known, "date_key", "left_anti"))
 
 
@@ -119,23 +131,22 @@ def new_dim_dates_of_facts(facts: DataFrame, existing_dates: DataFrame) -> DataF
         .distinct()
         .withColumn("full_date", date_of_key(F.col("date_key")))
     )
-    known = broadcast_if_small(existing_dates.select("date_key").distinct())
+    known = existing_dates.select("date_key").distinct()
     return calendar_rows(sale_dates.join(known, "date_key", "left_anti"))
 
 
 def new_dim_customers(
-    deduped: DataFrame, existing_customers: DataFrame, load_date: dt.date | None = None
+    deduped: DataFrame, existing_customers: DataFrame, load_date: dt.date
 ) -> DataFrame:
     """Customers seen in sales but not in dim_customers, joined on the load date.
 
     Ids compare exactly (case and white space count).  join_date is the load
-    date (today when not given), not the first purchase.
+    date, not the first purchase.
     """
     seen = deduped.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     known = existing_customers.select("customer_id").distinct()
-    joined_on = F.lit(load_date) if load_date is not None else F.current_date()
     return seen.join(known, "customer_id", "left_anti").select(
-        "customer_id", joined_on.cast("date").alias("join_date")
+        "customer_id", F.lit(load_date).cast("date").alias("join_date")
     )
 
 
@@ -150,26 +161,10 @@ def new_fact_rows(facts: DataFrame, existing_facts: DataFrame) -> DataFrame:
     """Facts whose (sale_id, product_id) is not yet loaded; NULLs match NULLs.
 
     Part-loaded baskets contribute only their missing lines; a rerun after a
-    load finds nothing.  Keys without NULLs use a plain equi-join, which keeps
-    the hash partitioning the deduplication already produced (no new shuffle
-    of the facts); keys with a NULL part, which can only match keys with the
-    same NULL part, use a NULL-safe join.
+    load finds nothing.  One NULL-safe join reads both sides once.
     """
-    known = _fact_keys(existing_facts)
-    complete = F.col("sale_id").isNotNull() & F.col("product_id").isNotNull()
-    known_complete = F.col("_sale_id").isNotNull() & F.col("_product_id").isNotNull()
-    plain = facts.where(complete).join(
-        known.where(known_complete),
-        (F.col("sale_id") == F.col("_sale_id")) & (F.col("product_id") == F.col("_product_id")),
-        "left_anti",
-    )
-    with_null = facts.where(~complete).join(
-        known.where(~known_complete),
-        F.col("sale_id").eqNullSafe(F.col("_sale_id"))
-        & F.col("product_id").eqNullSafe(F.col("_product_id")),
-        "left_anti",
-    )
-    return plain.unionByName(with_null)
+    loaded = F.col("sale_id").eqNullSafe(F.col("_sale_id")) & F.col("product_id").eqNullSafe(F.col("_product_id"))
+    return facts.join(_fact_keys(existing_facts), loaded, "left_anti")
 
 
 def new_facts_by_sale_id(facts: DataFrame, existing_facts: DataFrame) -> DataFrame:
@@ -215,7 +210,7 @@ def conform_facts(facts: DataFrame) -> DataFrame:
 
 
 def _flag_known(facts: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
-    ids = broadcast_if_small(dim.select(key).distinct().withColumn(flag, F.lit(True)))
+    ids = dim.select(key).distinct().withColumn(flag, F.lit(True))
     return facts.join(ids, key, "left")
 
 

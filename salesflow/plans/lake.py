@@ -25,27 +25,20 @@ def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated lake lines shaped as fact rows."""
-    return warehouse.fact_rows(kept_lines(spark, folder))
+    return warehouse.lake_facts(Inputs(spark, folder).lake())
 
 
 def lake_new_dim_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Sale dates of the lake not yet in the date dimension."""
     inp = Inputs(spark, folder)
-    return warehouse.new_dim_dates(kept_lines(spark, folder), inp.wh_dates())
+    kept = warehouse.dedupe_sale_lines(inp.lake(), ["sale_timestamp"])
+    return warehouse.new_dim_dates(kept, inp.wh_dates())
 
 
-def lake_new_dim_customers(
-    spark: SparkSession, folder: str, load_date: dt.date | None = None
-) -> DataFrame:
-    """Customers of the lake not yet in the customer dimension.
-
-    Without ``load_date`` the scheduled weekly load date is used (the first
-    Monday after the newest sale).
-    """
+def lake_new_dim_customers(spark: SparkSession, folder: str, load_date: dt.date) -> DataFrame:
+    """Customers of the lake not yet in the customer dimension, joined on ``load_date``."""
     inp = Inputs(spark, folder)
-    kept = kept_lines(spark, folder)
-    if load_date is None:
-        load_date = warehouse_load.scheduled_load_date(kept) or dt.date.today()
+    kept = warehouse.dedupe_sale_lines(inp.lake(), ["customer_id"])
     return warehouse.new_dim_customers(kept, inp.wh_customers(), load_date)
 
 
@@ -74,9 +67,7 @@ def lake_fact_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def staged_warehouse_load(
-    spark: SparkSession, folder: str, load_date: dt.date | None = None
-) -> DataFrame:
+def staged_warehouse_load(spark: SparkSession, folder: str, load_date: dt.date) -> DataFrame:
     """Run the incremental load against a working copy of the folder's warehouse.
 
     The folder's ``wh_dates``, ``wh_customers`` and ``wh_facts`` are copied to
@@ -213,12 +204,10 @@ WHERE NOT EXISTS (SELECT 1 FROM wh_dates w
                   WHERE w.date_key = CAST(strftime(d.full_date, '%Y%m%d') AS INTEGER))
 """
 
-# The scheduled load date: the first Monday after the newest kept sale date.
+# For a load on 2026-01-05.
 NEW_DIM_CUSTOMERS_SQL = f"""
-WITH kept AS ({KEPT_LINES_SQL}),
-last AS (SELECT max(CAST(timezone('UTC', sale_timestamp) AS DATE)) AS d FROM kept),
-load AS (SELECT CAST(d + CAST(8 - isodow(d) AS INTEGER) AS DATE) AS load_date FROM last)
-SELECT DISTINCT k.customer_id, (SELECT load_date FROM load) AS join_date
+WITH kept AS ({KEPT_LINES_SQL})
+SELECT DISTINCT k.customer_id, DATE '2026-01-05' AS join_date
 FROM kept k
 WHERE k.customer_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM wh_customers c WHERE c.customer_id = k.customer_id)

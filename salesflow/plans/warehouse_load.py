@@ -11,10 +11,8 @@ The load is idempotent: rerunning it over the same lake and the tables it
 just wrote inserts nothing, and loading the lake in two parts split by
 transaction gives the same tables as one load.
 
-Load date: new customers are stamped with the load date.  The warehouse loads
-weekly on Mondays, so by default the load date is the first Monday after the
-newest sale in the lake; being derived from the data, a rerun or backfill
-stamps the same date as the original run.
+New customers are stamped with the load date, which the caller names, so that
+reruns and part loads stamp the same one.
 """
 
 from __future__ import annotations
@@ -25,7 +23,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.times import date_of_key
 from salesflow.operators import warehouse as wh
 from salesflow.schemas import WAREHOUSE_TABLES
 from salesflow.session import new_run_folder, use_utc
@@ -60,19 +57,6 @@ def new_rejects(rejects: DataFrame, kept: DataFrame) -> DataFrame:
     return rejects.join(known, cond, "left_anti")
 
 
-def scheduled_load_date(deduped: DataFrame) -> dt.date | None:
-    """The first Monday after the newest sale date (None for no dated sales)."""
-    row = deduped.agg(F.next_day(F.max(F.to_date("sale_timestamp")), "Mon").alias("d")).first()
-    return row["d"] if row else None
-
-
-def scheduled_load_date_of_facts(facts: DataFrame) -> dt.date | None:
-    """As :func:`scheduled_load_date`, from fact rows' date keys."""
-    newest = F.max(date_of_key(F.col("date_key")))
-    row = facts.agg(F.next_day(newest, "Mon").alias("d")).first()
-    return row["d"] if row else None
-
-
 def _append_counted(df: DataFrame, store: Warehouse, table: str) -> int:
     """Append ``df`` (already persisted) and return the rows written."""
     if df.isEmpty():
@@ -88,7 +72,7 @@ def load_warehouse(
     store: Warehouse,
     stores: DataFrame,
     products: DataFrame,
-    load_date: dt.date | None = None,
+    load_date: dt.date,
 ) -> DataFrame:
     """Load ``lake`` (silver rows) into ``store``; return the count report.
 
@@ -99,14 +83,12 @@ def load_warehouse(
     use_utc(spark)
     # Only the fact-shaped columns of the deduplicated lake are kept: dates
     # come from date_key and customers from customer_id.
-    facts = wh.fact_rows(wh.dedupe_sale_lines(lake)).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = wh.lake_facts(lake).persist(StorageLevel.MEMORY_AND_DISK)
     cached: list[DataFrame] = [facts]
     try:
         rows_read = facts.count()
         counts = {"dim_date": (0, 0), "dim_customers": (0, 0), "fact_sales": (0, 0)}
         if rows_read:
-            if load_date is None:
-                load_date = scheduled_load_date_of_facts(facts) or dt.date.today()
             dates = wh.new_dim_dates_of_facts(facts, store.read("dim_date")).persist()
             cached.append(dates)
             counts["dim_date"] = (_append_counted(dates, store, "dim_date"), 0)
@@ -157,7 +139,7 @@ def load_into_new_warehouse(
     lake: DataFrame,
     stores: DataFrame,
     products: DataFrame,
-    load_date: dt.date | None = None,
+    load_date: dt.date,
 ) -> DataFrame:
     """First load of ``lake`` into an empty star schema; the count report."""
     store = stage_warehouse(spark, {})

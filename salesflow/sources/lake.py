@@ -22,13 +22,15 @@ def write_by_sale_date(
 
     One folder per date (NULL dates in the default partition), so later
     scans and loads filtered on sale_date read only the dates they need.
-    Rows are clustered by date within each task before writing, so a task
-    writes each date's file once; ``max_records_per_file`` bounds file size.
+    Rows are dealt out by ranges of dates, large dates over several tasks, so
+    there are at most as many files as dates and tasks together;
+    ``max_records_per_file`` bounds file size.
     """
     use_utc(spark)
     dated = lines.select(*SILVER_COLUMNS, utc_date(F.col("sale_timestamp")).alias("sale_date"))
     (
-        dated.sortWithinPartitions("sale_date")
+        dated.repartitionByRange("sale_date", "sale_timestamp", "transaction_id")
+        .sortWithinPartitions("sale_date")
         .write.option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("sale_date")
         .parquet(path)

@@ -8,9 +8,10 @@ import math
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from salesflow.operators import enrich, forecast, live, messages, segments, warehouse, windows
+from salesflow.operators import enrich, forecast, live, messages, prices, segments, warehouse, windows
 from salesflow.plans import live as live_plans
 from salesflow.plans import warehouse as warehouse_plans
 from salesflow.plans.inputs import Inputs
@@ -51,6 +52,25 @@ def test_forecast_beats_flat_mean_on_held_out_weeks(spark):
     assert fc.where("lower_bound > forecast_revenue OR upper_bound < forecast_revenue").count() == 0
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_forecast_total_is_near_held_out_total(spark, size):
+    inp = Inputs(spark, _sf(size))
+    lines, cutoff = inp.lake(), F.lit(dt.datetime(2025, 12, 3, tzinfo=dt.timezone.utc))
+    history = lines.where(F.col("sale_timestamp") < cutoff)
+    total = F.sum("forecast_revenue")
+    forecast_total = forecast.forecast_daily_revenue(history, inp.stores()).agg(total).first()[0]
+    held_out = prices.with_price_check(warehouse.dedupe_sale_lines(lines)).where("reason IS NULL")
+    held_out = held_out.where((F.col("sale_timestamp") >= cutoff) & (F.col("sale_timestamp") < F.lit("2025-12-31")))
+    actual = float(held_out.agg(F.sum("line_item_total")).first()[0])
+    assert abs(forecast_total / actual - 1) < 0.25, (forecast_total, actual)
+
+    # One made-up sale dated years ahead.
+    future = history.limit(1).withColumn("sale_timestamp", F.lit("2030-05-30").cast("timestamp"))
+    future = future.withColumn("transaction_id", F.lit("future"))
+    again = forecast.forecast_daily_revenue(history.unionByName(future), inp.stores()).agg(total).first()[0]
+    assert again == pytest.approx(forecast_total, rel=1e-6)
+
+
 def test_segments_cover_every_customer_once(spark):
     inp = Inputs(spark, _sf("sf0.01"))
     seg = segments.customer_segments(inp.wh_facts(), inp.wh_customers(), dt.date(2025, 10, 1))

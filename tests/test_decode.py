@@ -113,3 +113,28 @@ def test_hand_made_payloads(spark):
     }
     assert reasons == {2: "corrupt", 3: "corrupt", 4: "corrupt", 5: "corrupt", 6: "corrupt",
                        7: "no_items", 8: "corrupt", 1: "bad_event_time"}
+
+
+def test_odd_json_types_cost_only_their_own_field(spark):
+    # Made-up payloads: values after the object, numbers as ids, elements that aren't objects.
+    item = '{"product_id": 1, "quantity": 2, "unit_price": 3.5}'
+    payloads = {
+        '{"transaction_id": "a"}{"transaction_id": "b"}': None,
+        '{"transaction_id": "a"} junk}': None,
+        '{"transaction_id": "a"},{}': None,
+        '{"transaction_id": 123, "customer_id": "c"}': (None, "c", None),
+        '{"transaction_id": "a", "customer_id": true}': ("a", None, None),
+        f'{{"transaction_id": "a", "products": [{item}, 7, null, {item}]}}': (
+            "a", None, [(1, 2, Decimal("3.50")), None, None, (1, 2, Decimal("3.50"))],
+        ),
+        '{"transaction_id": "a", "products": [{"product_id": "1", "quantity": 2, "unit_price": "3"}]}': (
+            "a", None, [(None, 2, None)],
+        ),
+    }
+    rows = [("t", 0, i, dt.datetime(2025, 1, 1), p.encode()) for i, p in enumerate(payloads)]
+    schema = "topic string, topic_partition int, topic_offset long, broker_time timestamp, value binary"
+    decoded = messages.decode_transactions(spark.createDataFrame(rows, schema)).orderBy("topic_offset").collect()
+    for row, want in zip(decoded, payloads.values(), strict=True):
+        items = row.products and [e and tuple(e) for e in row.products]
+        assert row.is_corrupt == (want is None)
+        assert (row.transaction_id, row.customer_id, items) == (want or (None, None, None))

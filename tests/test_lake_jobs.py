@@ -14,6 +14,7 @@ from compare import duck, spark_rows
 from salesflow.operators import baskets, messages, warehouse
 from salesflow.plans import lake, warehouse_load
 from salesflow.plans.inputs import Inputs
+from salesflow.sources.lake import write_by_sale_date
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -182,3 +183,11 @@ def test_published_folder_replays_through_the_decoder(spark, folder):
         "transaction_id", "sale_timestamp", "store_id", "customer_id", "items", "total_amount"
     )
     assert spark_rows(back) == spark_rows(want)
+
+
+def test_lake_files_follow_dates_not_tasks(spark, tmp_path):
+    lines = Inputs(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).lake().repartition(40)
+    written = write_by_sale_date(spark, lines, str(tmp_path / "lake"))
+    dates = written.select("sale_date").distinct().count()
+    assert len(written.inputFiles()) <= dates + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert written.count() == lines.count()

@@ -8,7 +8,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from salesflow.functions.text import spread_nulls
+from salesflow.operators import constraints
 from salesflow.plans import lake, live, topic, warehouse
 
 
@@ -63,17 +66,27 @@ def test_scans_are_pruned(spark, sf01):
     assert schema and all("product_name" not in ln for ln in schema)
 
 
-def test_new_fact_rows_keep_dedupe_partitioning(spark, sf01):
-    from salesflow.plans import lake as lake_plans
-
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = plan_text(lake_plans.lake_new_fact_rows(spark, sf01))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert operators(text, "SortMergeJoin") == 2
-    # Complete keys join on the deduplication's own partitioning; only the
-    # NULL-key branch partitions by the NULL-safe key expressions.
-    assert "hashpartitioning(sale_id" not in text
-    assert "hashpartitioning(transaction_id" in text
+def test_new_fact_rows_read_the_lake_once_and_no_names(spark, sf01):
+    text = plan_text(lake.lake_new_fact_rows(spark, sf01))
+    schema = [ln for ln in text.splitlines() if ln.strip().startswith("ReadSchema")]
+    assert len(schema) == 2
+    assert all("product_name" not in ln and "city" not in ln for ln in schema)
+
+
+def test_minute_totals_join_stores_only(spark, sf01):
+    text = plan_text(topic.topic_minute_sales(spark, sf01))
+    assert operators(text, "BroadcastHashJoin") == 1
+    assert "category" not in text
+
+
+def test_facts_without_customer_are_spread_over_tasks(spark):
+    facts = spark.range(4000, numPartitions=4).selectExpr(
+        "cast(id AS string) AS sale_id", "20250101 AS date_key", "1 AS store_id", "cast(id AS int) AS product_id",
+        "if(id % 100 = 0, 'c', NULL) AS customer_id", "1 AS quantity_sold", "1.00BD AS unit_price", "1.00BD AS total_amount",
+    )
+    spread = facts.select(spread_nulls("customer_id", "sale_id", "product_id").alias("k"), "customer_id")
+    per_task = spread.repartition(16, "k").where("customer_id IS NULL").groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 500
+    customers = spark.createDataFrame([("c",)], "customer_id string")
+    assert constraints.orphans(facts, {"customer_id": customers}).isEmpty()
+    assert constraints.orphans(facts, {"customer_id": customers.limit(0)}).count() == 40
