@@ -2,7 +2,9 @@
 
 Words are coded in bits: the commonest by their rank, all others by an escape
 and then by their spelling or, once seen, their count.  For each bit, one predictor per context (the last few
-symbols, hashed) gives the odds it has seen in the corpus.  A gate chosen by how
+symbols) gives the odds it has seen in the corpus.  Every context has counts of
+its own, in a table that grows with the corpus and is never held whole: texts
+are dealt into blocks, and each block asks the table for its own contexts.  A gate chosen by how
 often each context was seen picks the weights that combine the predictions;
 the weights are learned online on documents whose bits the predictors haven't
 counted, and a last table refines the result by how such predictions turned
@@ -23,24 +25,24 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.samples import fold
 from salesflow.llm.store import table, written
-from salesflow.llm.words import _Tables, bounds, keys_between, text_bytes, text_slices
+from salesflow.llm.words import _Tables, bounds, keys_between, mix, text_bytes, text_slices
 
 RANKED_WORDS = 65_533
 PREDICTORS = 3
-WORDS_BACK = (0, 1, 2)
+WORDS_BACK = (1, 2)
 LETTERS_BACK = (1, 2, 4)
-SLOT_BITS = 20
+CODE_BITS = 19
 SPELL_FROM = 4096
-CHUNKS = 64
+BLOCK_BYTES = 4 << 20
+SCORED, COUNTED, TUNING = 0, 1, 2
 HELD_BACK = 16
 GATES = 128
 BINS = 33
 RATE = 0.05
-STEP_BYTES = 1 << 16
+STEP_SYMBOLS = 10_000
 SHARES = (0.001, 0.05, 0.2, 0.4, 0.6, 0.8, 0.95, 0.999)
 END = np.uint64(0)
 SPELLED = 1
-_C1, _C2 = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,48 +73,58 @@ _LETTER[[b for b in range(256) if b not in _COMMON]] = np.arange(2 + len(_COMMON
 _LETTER[65:91] = _LETTER[97:123]
 
 
-def _contexts(symbol: np.ndarray, first: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
-    """Hashes of the last symbols of the same sequence before each one, for every length."""
-    place = (np.arange(len(symbol)) - np.repeat(first[:-1], np.diff(first))).astype(np.int32)
-    mixed, out = np.full(len(symbol), sum(lengths) * 977, dtype=np.uint32), []
-    for order in range(max(lengths) + 1):
-        if order:
-            back = np.zeros(len(symbol), dtype=np.uint32)
-            back[order:] = symbol[:-order]
-            back[place < order] = 0
-            mixed = (mixed + back + np.uint32(order)) * _C1
-            mixed ^= mixed >> np.uint32(15)
+def _bits_of(symbol: np.ndarray) -> np.ndarray:
+    """Codes of ``CODE_BITS`` bits, in the order of the symbols.
+
+    A symbol is its length in bits (four bits) and then all bits but the first;
+    zeros fill the rest.
+    """
+    length = np.zeros(len(symbol), dtype=np.uint64)
+    for i in range(1, 16):
+        length += symbol >= (1 << i)
+    rest = symbol.astype(np.uint64) - (np.uint64(1) << length)
+    return length << np.uint64(15) | rest << (np.uint64(15) - length)
+
+
+def _sizes(code: np.ndarray) -> np.ndarray:
+    """How many bits of each code are its symbol's."""
+    return (code >> np.uint64(15) & np.uint64(15)).astype(np.int8) + np.int8(4)
+
+
+def _followed(symbol: np.ndarray, first: np.ndarray, lengths: tuple[int, ...], width: int, kind: int) -> list[np.ndarray]:
+    """For every length, each symbol's code below the last symbols of its sequence, whole and unhashed."""
+    place = np.arange(len(symbol)) - np.repeat(first[:-1], np.diff(first))
+    code, context, out = _bits_of(symbol), np.zeros(len(symbol), dtype=np.uint64), []
+    for order in range(1, max(lengths) + 1):
+        back = np.zeros(len(symbol), dtype=np.uint64)
+        back[order:] = symbol[:-order]
+        back[place < order] = 0
+        context |= back << np.uint64(width * (order - 1))
         if order in lengths:
-            out.append(mixed)
+            out.append(np.uint64(kind + len(out) << 60) | context << np.uint64(CODE_BITS) | code)
     return out
 
 
-def _bits(symbol: np.ndarray, contexts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For every bit place: the symbols that have it, the bit, and a slot for each context.
+def _odds(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """By bit place and wanted key: the odds of the key's own bit in its context, and how often that was seen.
 
-    A symbol is its length in bits (four bits) and then all bits but the first.
+    ``keys`` ascend and hold all that followed their contexts.  Odds are in
+    steps of 1/256, above two bits for the times seen.
     """
-    length = np.zeros(len(symbol), dtype=np.uint32)
-    for i in range(1, 16):
-        length += symbol >= (1 << i)
-    for depth in range(19):
-        if depth < 4:
-            at = slice(None)
-            node = np.uint32(1 << depth) | (length >> np.uint32(4 - depth))
-            bit = length >> np.uint32(3 - depth) & np.uint32(1)
-        else:
-            at = np.flatnonzero(length > depth - 4)
-            if not len(at):
-                return
-            own, left = length[at], length[at] - np.uint32(depth - 4)
-            node = (own << np.uint32(16)) + (symbol[at] >> left) + np.uint32(64)
-            bit = symbol[at] >> (left - np.uint32(1)) & np.uint32(1)
-        node = node * _C2
-        slots = []
-        for context in contexts:
-            mixed = (context[at] ^ node) * _C1
-            slots.append(((mixed ^ (mixed >> np.uint32(13))) * _C2) >> np.uint32(32 - SLOT_BITS))
-        yield at, bit, slots
+    size = _sizes(keys[wanted])
+    out = np.zeros((CODE_BITS, len(size)), dtype=np.int16)
+    before = None
+    for depth in range(CODE_BITS + 1):
+        node = keys >> np.uint64(CODE_BITS - depth)
+        starts = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1])))
+        own = np.repeat(np.add.reduceat(counts, starts), np.diff(np.append(starts, len(keys))))[wanted]
+        if depth:
+            at = np.flatnonzero(size >= depth)
+            n, total = own[at], before[at]
+            odds = np.rint(np.log((n + 0.2) / (total - n + 0.2)) * 256).astype(np.int16)
+            out[depth - 1, at] = odds * 4 + (total > 0) + (total > 2) + (total > 20)
+        before = own
+    return out
 
 
 @dataclass
@@ -134,6 +146,30 @@ class Coder:
         return np.where(self.keys[at] == key, self.symbols[at], np.uint32(SPELLED)), at
 
 
+@dataclass
+class Stream:
+    """Codes of some symbols, and for each predictor the keys or places of their odds."""
+
+    code: np.ndarray
+    keys: list[np.ndarray]
+    gates: int
+    odds: list[np.ndarray] | None = None
+
+    def bits(self, part: slice = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+        """For every bit place: the symbols that have it, the bit, the gate and each predictor's odds of a 1."""
+        code, keys = self.code[part], [k[part] for k in self.keys]
+        size = _sizes(code)
+        for depth in range(CODE_BITS):
+            at = np.flatnonzero(size > depth)
+            if not len(at):
+                return
+            bit = (code[at] >> np.uint64(CODE_BITS - 1 - depth) & np.uint64(1)).astype(np.int8)
+            packed = [odds[depth].take(k[at]) for odds, k in zip(self.odds, keys, strict=True)]
+            gate = (packed[0] & 3) * 16 + (packed[1] & 3) * 4 + (packed[2] & 3) + self.gates
+            sign = (bit * 2 - 1).astype(np.float32) / 256
+            yield at, bit, gate, [(p >> 2) * sign for p in packed]
+
+
 def _streams(texts: pa.Array, coder: Coder, learns: bool = False):
     """Both symbol streams of some texts: their words, and the letters of each distinct rare word.
 
@@ -144,34 +180,30 @@ def _streams(texts: pa.Array, coder: Coder, learns: bool = False):
     rare = np.flatnonzero((symbol == SPELLED) | (symbol >= SPELL_FROM) & (key != END) if learns else symbol == SPELLED)
     _, one, which = np.unique(key[rare], return_index=True, return_inverse=True)
     letters, begins = _spellings(data, start[rare[one]], end[rare[one]])
-    words = (symbol, _contexts(symbol, first, WORDS_BACK), 0)
-    return key, first, at, rare, which, words, begins, (letters, _contexts(letters, begins, LETTERS_BACK), GATES // 2)
+    words = Stream(_bits_of(symbol), [symbol - 1, *_followed(symbol, first, WORDS_BACK, 16, 0)], 0)
+    spelled = Stream(_bits_of(letters), _followed(letters, begins, LETTERS_BACK, 9, len(WORDS_BACK)), GATES // 2)
+    return key, first, at, rare, which, symbol, words, begins, spelled
+
+
+def _distinct(words: Stream, letters: Stream) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of both streams in ascending order, and how often each occurs."""
+    found = [np.unique(k, return_counts=True) for k in (*words.keys[1:], *letters.keys)]
+    return np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found])
 
 
 @dataclass
 class Mixer:
-    """Odds and times seen per slot; weights by gate; refined odds by gate and prediction."""
+    """Weights by gate; refined odds by gate and prediction."""
 
-    odds: np.ndarray
-    seen: np.ndarray
     weights: np.ndarray
     refined: np.ndarray | None = None
 
     @classmethod
-    def of_counts(cls, counts: np.ndarray) -> Mixer:
-        """``counts`` by order, slot and bit."""
-        odds = np.log((counts[:, :, 1] + 0.2) / (counts[:, :, 0] + 0.2)).astype(np.float32)
-        total = counts.sum(axis=2)
-        seen = (total > 0).astype(np.uint8) + (total > 2) + (total > 20)
+    def untuned(cls) -> Mixer:
         weights = np.zeros((GATES, PREDICTORS + 1), dtype=np.float32)
         weights[: GATES // 2, :PREDICTORS] = 0.7, 0.2, 0.2
         weights[GATES // 2 :, :PREDICTORS] = 0.2, 0.3, 0.5
-        return cls(odds, seen.astype(np.uint8), weights)
-
-    def inputs(self, slots: list[np.ndarray], gates: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        gate = self.seen[0][slots[0]] * np.uint8(16) + self.seen[1][slots[1]] * np.uint8(4) + self.seen[2][slots[2]]
-        gate += np.uint8(gates)
-        return gate, [odds.take(slot) for odds, slot in zip(self.odds, slots, strict=True)]
+        return cls(weights)
 
     def mixed(self, gate: np.ndarray, x: list[np.ndarray]) -> np.ndarray:
         z = self.weights[:, PREDICTORS].take(gate)
@@ -182,23 +214,19 @@ class Mixer:
     def cell(self, gate: np.ndarray, z: np.ndarray) -> np.ndarray:
         return gate.astype(np.int64) * BINS + np.rint(np.clip(z, -8, 8) * 2).astype(np.int64) + BINS // 2
 
-    def log_probability(self, symbol: np.ndarray, contexts: list[np.ndarray], gates: int) -> np.ndarray:
+    def log_probability(self, stream: Stream) -> np.ndarray:
         """Natural logarithm of each symbol's probability."""
-        total = np.zeros(len(symbol))
-        for at, bit, slots in _bits(symbol, contexts):
-            gate, x = self.inputs(slots, gates)
+        total = np.zeros(len(stream.code))
+        for at, bit, gate, x in stream.bits():
             z = self.mixed(gate, x)
             if self.refined is not None:
                 z = (z + self.refined[self.cell(gate, z)]) / 2
             total[at] -= np.log1p(np.exp(np.where(bit == 1, -z, z)))
         return total
 
-    def learn(
-        self, symbol: np.ndarray, contexts: list[np.ndarray], gates: int, squares: np.ndarray, rate: float = RATE
-    ) -> None:
+    def learn(self, stream: Stream, part: slice, squares: np.ndarray, rate: float = RATE) -> None:
         """One online step of the weights for every bit place."""
-        for _, bit, slots in _bits(symbol, contexts):
-            gate, x = self.inputs(slots, gates)
+        for _, bit, gate, x in stream.bits(part):
             error = bit - 1 / (1 + np.exp(-self.mixed(gate, x)))
             n = np.bincount(gate, minlength=GATES) + 1
             slope = np.column_stack([np.bincount(gate, error * v, GATES) / n for v in x] + [np.bincount(gate, error, GATES) / n])
@@ -231,75 +259,148 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return _ids(docs).select("text").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _bit_counts(docs: DataFrame, coder) -> np.ndarray:
-    """How often each bit was 0 and 1 in every context slot, over all texts."""
-    slots = 1 << SLOT_BITS
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as steps, sorted by byte place so that they compress."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _keys(packed: pa.Scalar) -> np.ndarray:
+    steps = np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _numbers(packed: pa.Scalar, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), kind)
+
+
+def _dealt(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of the keys that belong to each part, in order."""
+    part = (mix(keys.copy()) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    ends = np.cumsum(np.bincount(part, minlength=parts))
+    return ((p, order[a:b]) for p, (a, b) in enumerate(zip([0, *ends[:-1]], ends, strict=True)) if b > a)
+
+
+def _summed(keys: list[np.ndarray], *counts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Distinct keys in ascending order with the sums of their counts."""
+    key = np.concatenate(keys)
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    return key[starts], *(np.add.reduceat(np.concatenate(n)[order], starts) for n in counts)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((PREDICTORS, 2 * slots), dtype=np.int32)
-        for batch in text_slices(batches):
-            *_, words, _, letters = _streams(batch.column("text"), coder.value, learns=True)
-            for symbol, contexts, _ in (words, letters):
-                seen = [[slot * np.uint32(2) + bit for slot in found] for _, bit, found in _bits(symbol, contexts)]
-                for own, places in zip(counts, zip(*seen, strict=True), strict=False):
-                    own += np.bincount(np.concatenate(places), minlength=2 * slots).astype(np.int32)
-        parts = counts.reshape(PREDICTORS * CHUNKS, -1)
-        for i, part in enumerate(parts):
-            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([part.tobytes()])], names=["part", "counts"])
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, packed in zip(batch.column("part").to_pylist(), batch.column("counts"), strict=True):
-                own = np.frombuffer(packed.as_buffer(), np.int32)
-                total[part] = np.minimum(total.get(part, 0) + own.astype(np.int64), 2**31 - 1)
-        for part, whole in total.items():
-            packed = pa.array([whole.astype(np.int32).tobytes()], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array([part]), packed], names=["part", "counts"])
-
-    schema = "part long, counts binary"
-    found = _ids(docs).select("text").mapInArrow(counted, schema).repartition("part").mapInArrow(summed, schema)
-    counts = np.zeros((PREDICTORS * CHUNKS, 2 * slots // CHUNKS), dtype=np.int32)
-    for row in found.toLocalIterator():
-        counts[row.part] = np.frombuffer(row.counts, np.int32)
-    return counts.reshape(PREDICTORS, slots, 2)
-
-
-def _tuned(docs: DataFrame, coder, mixer: Mixer) -> Mixer:
-    """Learns the weights online in every task and averages them, then the refining table."""
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(mixer)
-
-    def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, squares, n = shared.value, np.full((GATES, PREDICTORS + 1), 1e-4), 0
-        own = Mixer(own.odds, own.seen, own.weights.copy())
-        for batch in text_slices(batches, limit=STEP_BYTES):
-            *_, words, _, letters = _streams(batch.column("text"), coder.value, learns=True)
-            for stream in (words, letters):
-                own.learn(*stream, squares)
-                n += len(stream[0])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([n]), pa.array([own.weights.astype(np.float32).tobytes()])], names=["n", "weights"]
-        )
 
-    rows = [r for r in _ids(docs).mapInArrow(learned, "n long, weights binary").collect() if r.n]
+def _asked(blocks: DataFrame, coder, parts: int) -> DataFrame:
+    """What follows each context in every block of texts, with counts, dealt into parts by key."""
+
+    def asked(block: pa.Table) -> pa.Table:
+        use, own = block.column("use")[0].as_py(), block.column("block")[0].as_py()
+        *_, words, _, letters = _streams(block.column("text").combine_chunks(), coder.value, learns=use != SCORED)
+        keys, n = _distinct(words, letters)
+        rows = [(p, use, own, _packed(keys[at]), n[at].tobytes()) for p, at in _dealt(keys, parts)]
+        return pa.table(list(map(pa.array, zip(*rows, strict=True))), names=["part", "use", "block", "keys", "n"])
+
+    return blocks.groupBy("use", "block").applyInArrow(asked, "part long, use long, block long, keys binary, n binary")
+
+
+def _context_counts(asked: DataFrame, parts: int) -> DataFrame:
+    """The counts of all blocks by key, each context's in one part.
+
+    Keys are summed before their contexts meet, so that a common context
+    brings each of its symbols once, not once for every block.
+    """
+
+    def summed(rows: pa.Table) -> pa.Table:
+        keys, uses = [_keys(k) for k in rows.column("keys")], rows.column("use").to_pylist()
+        n = [_numbers(n) for n in rows.column("n")]
+        by_use = [[own * (use == wanted) for own, use in zip(n, uses, strict=True)] for wanted in (COUNTED, TUNING)]
+        key, counted, tuning = _summed(keys, *by_use)
+        part, found = rows.column("part")[0].as_py(), []
+        for home, at in _dealt(key >> np.uint64(CODE_BITS), parts):
+            found.append((home, part, _packed(key[at]), counted[at].tobytes(), tuning[at].tobytes()))
+        return pa.table(list(map(pa.array, zip(*found, strict=True))), names=["home", "part", "keys", "counted", "tuning"])
+
+    schema = "home long, part long, keys binary, counted binary, tuning binary"
+    return asked.select("part", "use", "keys", "n").groupBy("part").applyInArrow(summed, schema)
+
+
+def _answers(asked: DataFrame, counts: DataFrame, tuning: bool) -> DataFrame:
+    """The odds of all keys that each block asked for, or those of the ``tuning`` blocks alone."""
+
+    def of_contexts(rows: pa.Table) -> pa.Table:
+        keys, parts = [_keys(k) for k in rows.column("keys")], rows.column("part").to_pylist()
+        key, part = np.concatenate(keys), np.repeat(parts, [len(k) for k in keys])
+        counted, held = (np.concatenate([_numbers(n) for n in rows.column(c)]) for c in ("counted", "tuning"))
+        order = np.argsort(key)
+        key, part, wanted = key[order], part[order], np.flatnonzero(held[order] > 0) if tuning else np.arange(len(key))
+        odds, key, part, found = _odds(key, counted[order], wanted), key[wanted], part[wanted], []
+        order = np.argsort(part, kind="stable")
+        for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            if len(at):
+                found.append((int(part[at[0]]), _packed(key[at]), odds[:, at].tobytes()))
+        schema = pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("odds", pa.binary())])
+        return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in found], schema)
+
+    def of_blocks(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys = [_keys(k) for k in known.column("keys")]
+        odds = np.concatenate([_numbers(o, np.int16).reshape(CODE_BITS, -1) for o in known.column("odds")], axis=1)
+        key = np.concatenate(keys)
+        order = np.argsort(key)
+        key, odds = key[order], odds[:, order]
+        own = [odds[:, np.searchsorted(key, _keys(k))].tobytes() for k in asked.column("keys")]
+        return asked.select(["use", "block", "part"]).append_column("odds", pa.array(own, pa.binary()))
+
+    known = counts.groupBy("home").applyInArrow(of_contexts, "part long, keys binary, odds binary")
+    asked = asked.where(F.col("use") == TUNING) if tuning else asked
+    asked = asked.select("part", "use", "block", "keys").groupBy("part")
+    return asked.cogroup(known.groupBy("part")).applyInArrow(of_blocks, "use long, block long, part long, odds binary")
+
+
+def _with_odds(blocks: DataFrame, answers: DataFrame, coder, plain, parts: int, found, schema: str) -> DataFrame:
+    """``found`` of every block's texts and streams, whose keys have become places in their odds."""
+
+    def of_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, learns = block.column("text").combine_chunks(), block.column("use")[0].as_py() != SCORED
+        streams = _streams(texts, coder.value, learns)
+        words, letters = streams[-3], streams[-1]
+        keys, _ = _distinct(words, letters)
+        odds, own = np.zeros((CODE_BITS, len(keys)), dtype=np.int16), dict(_dealt(keys, parts))
+        for part, packed in zip(answers.column("part").to_pylist(), answers.column("odds"), strict=True):
+            odds[:, own[part]] = _numbers(packed, np.int16).reshape(CODE_BITS, -1)
+        words.keys[1:] = [np.searchsorted(keys, k) for k in words.keys[1:]]
+        letters.keys = [np.searchsorted(keys, k) for k in letters.keys]
+        words.odds, letters.odds = [plain.value, odds, odds], [odds] * PREDICTORS
+        return found(block, texts, streams)
+
+    return blocks.groupBy("use", "block").cogroup(answers.groupBy("use", "block")).applyInArrow(of_block, schema)
+
+
+def _tuned(context, with_odds) -> Mixer:
+    """Learns the weights online in every block and averages them, then the refining table."""
+
+    def learned(_, texts: pa.Array, streams: tuple) -> pa.Table:
+        own, squares, n = Mixer.untuned(), np.full((GATES, PREDICTORS + 1), 1e-4), 0
+        for stream in (streams[-3], streams[-1]):
+            for at in range(0, len(stream.code), STEP_SYMBOLS):
+                own.learn(stream, slice(at, at + STEP_SYMBOLS), squares)
+            n += len(stream.code)
+        return pa.table({"n": [n], "weights": [own.weights.astype(np.float32).tobytes()]})
+
+    rows = with_odds(learned, "n long, weights binary").collect()
     if not rows:
-        return mixer
+        return Mixer.untuned()
     weights = sum(np.frombuffer(r.weights, np.float32) * r.n for r in rows) / sum(r.n for r in rows)
-    mixer = Mixer(mixer.odds, mixer.seen, weights.reshape(GATES, PREDICTORS + 1).astype(np.float32))
+    mixer = Mixer(weights.reshape(GATES, PREDICTORS + 1).astype(np.float32))
     mixing = context.broadcast(mixer)
 
-    def outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outcomes(_, texts: pa.Array, streams: tuple) -> pa.Table:
         own, counts = mixing.value, np.zeros(GATES * BINS * 2, dtype=np.int64)
-        for batch in text_slices(batches):
-            *_, words, _, letters = _streams(batch.column("text"), coder.value, learns=True)
-            for symbol, contexts, gates in (words, letters):
-                for _, bit, slots in _bits(symbol, contexts):
-                    gate, x = own.inputs(slots, gates)
-                    counts += np.bincount(own.cell(gate, own.mixed(gate, x)) * 2 + bit, minlength=len(counts))
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()])], names=["counts"])
-
-    rows = _ids(docs).mapInArrow(outcomes, "counts binary").collect()
+        for stream in (streams[-3], streams[-1]):
+            for _, bit, gate, x in stream.bits():
+                counts += np.bincount(own.cell(gate, own.mixed(gate, x)) * 2 + bit, minlength=len(counts))
+        return pa.table({"counts": [counts.tobytes()]})
+
+    rows = with_odds(outcomes, "counts binary").collect()
     counts = sum(np.frombuffer(r.counts, np.int64) for r in rows).reshape(-1, 2)
     expected = 1 / (1 + np.exp(-(np.tile(np.arange(BINS), GATES) - BINS // 2) / 2))
     mixer.refined = np.log((counts[:, 1] + 10 * expected) / (counts[:, 0] + 10 * (1 - expected))).astype(np.float32)
@@ -325,47 +426,62 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
     keys, n = top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(keys)
     coder = context.broadcast(Coder(keys[order], n[order]))
+    rest = total - int(n.sum())
+    by_rank = np.concatenate(([rest], -np.sort(-n)))
+    plain_odds = context.broadcast(_odds(_bits_of(np.arange(1, len(by_rank) + 1)), by_rank))
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    parts = size // BLOCK_BYTES + 1
     tunes = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) == 0
-    mixer = Mixer.of_counts(_bit_counts(docs.where(learns & ~tunes), coder))
-    model = context.broadcast(_tuned(docs.where(learns & tunes), coder, mixer))
+    use = F.when(learns & tunes, TUNING).when(learns, COUNTED).otherwise(SCORED).cast("long")
+    block = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.when(use == TUNING, parts // HELD_BACK + 1).otherwise(parts))
+    blocks = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+        use.alias("use"), block.cast("long").alias("block"),
+    )
+    asked = written(_asked(blocks, coder, parts), "contexts")
+    seen = written(_context_counts(asked, parts), "context-counts")
+    tuning = written(_answers(asked, seen, True), "tuning-odds")
+    held = blocks.where(F.col("use") == TUNING)
+    mixer = _tuned(context, lambda found, schema: _with_odds(held, tuning, coder, plain_odds, parts, found, schema))
+    model = context.broadcast(mixer)
     least = float(np.log10(total + kinds + 1))
-    rest = total - int(n.sum()) + 1
+    rest += 1
     unranked, new = rest / (total + 1), (single + 1) / (rest + 1)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            texts, own = batch.column("text"), coder.value
-            key, first, at, rare, which, words, begins, letters = _streams(texts, own)
-            natural, plain = model.value.log_probability(*words), np.full(len(key), np.log(unranked))
-            if len(own.counts):
-                plain += np.where(words[0] == SPELLED, 0, np.log(own.counts[at] / total) - np.log(unranked))
-            spelled = np.zeros(0)
-            if len(rare):
-                spelled = np.add.reduceat(model.value.log_probability(*letters), begins[:-1])[which] / np.log(10)
-            base = np.full(len(key), -least)
-            ranked = np.ones(len(key), dtype=bool)
-            ranked[rare] = False
-            if len(own.counts):
-                base[ranked] += np.log10(own.counts[at[ranked]] + 1)
-            size = np.diff(text_bytes(texts)[1])
-            score = blended(natural, plain, first) / np.log(10)
-            owner = np.repeat(np.arange(len(texts)), np.diff(first))
-            ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(texts))))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"), pa.array(np.diff(first)),
-                    pa.array(np.add.reduceat(ranked.astype(np.int64), first[:-1])),
-                    pa.array(np.add.reduceat(base, first[:-1])), pa.array(score),
-                    pa.array(size),
-                    pa.ListArray.from_arrays(ends, pa.array(key[rare].view(np.int64))),
-                    pa.ListArray.from_arrays(ends, pa.array(spelled)),
-                ],
-                names=["doc_id", "n_tokens", "ranked", "base", "coded", "bytes", "rare", "spelled"],
-            )
+    def scored(block: pa.Table, texts: pa.Array, streams: tuple) -> pa.Table:
+        own = coder.value
+        key, first, at, past, which, symbol, words, begins, letters = streams
+        natural, plain = model.value.log_probability(words), np.full(len(key), np.log(unranked))
+        if len(own.counts):
+            plain += np.where(symbol == SPELLED, 0, np.log(own.counts[at] / total) - np.log(unranked))
+        spelled = np.zeros(0)
+        if len(past):
+            spelled = np.add.reduceat(model.value.log_probability(letters), begins[:-1])[which] / np.log(10)
+        unknown = symbol[past] == SPELLED
+        rare, spelled = past[unknown], spelled[unknown]
+        base = np.full(len(key), -least)
+        ranked = np.ones(len(key), dtype=bool)
+        ranked[rare] = False
+        if len(own.counts):
+            base[ranked] += np.log10(own.counts[at[ranked]] + 1)
+        score = blended(natural, plain, first) / np.log(10)
+        owner = np.repeat(np.arange(len(texts)), np.diff(first))
+        ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(texts))))).astype(np.int32)
+        return pa.table(
+            [
+                block.column("doc_id"), pa.array(np.diff(first)),
+                pa.array(np.add.reduceat(ranked.astype(np.int64), first[:-1])),
+                pa.array(np.add.reduceat(base, first[:-1])), pa.array(score),
+                pa.array(np.diff(text_bytes(texts)[1])),
+                pa.ListArray.from_arrays(ends, pa.array(key[rare].view(np.int64))),
+                pa.ListArray.from_arrays(ends, pa.array(spelled)),
+            ],
+            names=["doc_id", "n_tokens", "ranked", "base", "coded", "bytes", "rare", "spelled"],
+        )
 
     rows = written(
-        _ids(docs).mapInArrow(
-            scored,
+        _with_odds(
+            blocks, _answers(asked, seen, False), coder, plain_odds, parts, scored,
             "doc_id long, n_tokens long, ranked long, base double, coded double, bytes long, rare array<long>, "
             "spelled array<double>",
         ),

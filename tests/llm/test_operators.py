@@ -175,3 +175,14 @@ def test_seen_passages_are_likelier_and_counts_are_exact(spark, odd_texts):
     assert got[0].score > got[43].score and got[43].n_known == 1
     assert (got[3].n_tokens, got[4].n_tokens, got[0].n_tokens) == (1, 1, 201)
     assert all(np.isfinite(r.score) and r.score < 0 for r in got.values())
+
+
+def shuffled(seed: int, n: int) -> str:
+    """Words of a made-up vocabulary of 2,000 in random order."""
+    return " ".join(f"v{x}" for x in np.random.default_rng(seed).integers(0, 2000, n))
+
+
+def test_many_contexts_do_not_blur_each_other(spark):
+    docs = documents(spark, [shuffled(i % 200, 1000) for i in range(800)])
+    got = language_model.text_scores(docs, F.col("doc_id") < 600).where("doc_id >= 600")
+    assert got.agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -1.2
