@@ -325,7 +325,10 @@ def _context_counts(asked: DataFrame, parts: int) -> DataFrame:
 
 
 def _answers(asked: DataFrame, counts: DataFrame, tuning: bool) -> DataFrame:
-    """The odds of all keys that each block asked for, or those of the ``tuning`` blocks alone."""
+    """The odds of all keys that each block asked for, from all texts learned from.
+
+    With ``tuning``, those of the tuning blocks alone, from the other texts.
+    """
 
     def of_contexts(rows: pa.Table) -> pa.Table:
         keys, parts = [_keys(k) for k in rows.column("keys")], rows.column("part").to_pylist()
@@ -333,7 +336,8 @@ def _answers(asked: DataFrame, counts: DataFrame, tuning: bool) -> DataFrame:
         counted, held = (np.concatenate([_numbers(n) for n in rows.column(c)]) for c in ("counted", "tuning"))
         order = np.argsort(key)
         key, part, wanted = key[order], part[order], np.flatnonzero(held[order] > 0) if tuning else np.arange(len(key))
-        odds, key, part, found = _odds(key, counted[order], wanted), key[wanted], part[wanted], []
+        n = (counted if tuning else counted + held)[order]
+        odds, key, part, found = _odds(key, n, wanted), key[wanted], part[wanted], []
         order = np.argsort(part, kind="stable")
         for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
             if len(at):
@@ -415,7 +419,7 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
     each.  ``n_tokens`` counts words and the end, ``n_known`` those seen while
     learning and ``train_tokens`` all tokens learned from.  NULL reads as empty.
     Counts and tables cover all documents learned from; one in ``HELD_BACK``
-    only tunes the weights.  Words past the ``RANKED_WORDS`` commonest are
+    tunes the weights before its own counts are added.  Words past the ``RANKED_WORDS`` commonest are
     spelled, and their counts joined, so none is left out.  Words seen once
     tell how likely a new word is.
     """

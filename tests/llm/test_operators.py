@@ -186,3 +186,9 @@ def test_many_contexts_do_not_blur_each_other(spark):
     docs = documents(spark, [shuffled(i % 200, 1000) for i in range(800)])
     got = language_model.text_scores(docs, F.col("doc_id") < 600).where("doc_id >= 600")
     assert got.agg(F.sum("score") / F.sum("n_tokens")).first()[0] > -1.2
+
+
+def test_every_text_learned_from_is_likelier_than_new_ones(spark):
+    docs = documents(spark, [shuffled(i, 300) for i in range(620)])
+    got = language_model.text_scores(docs, F.col("doc_id") < 600).select("doc_id", "score").collect()
+    assert min(r.score for r in got if r.doc_id < 600) > max(r.score for r in got if r.doc_id >= 600)
