@@ -4,8 +4,9 @@ The template is a black box: a function from turns to text.  It is called on
 growing prefixes of a conversation, and two consecutive outputs are compared:
 what the longer one adds is the span of the last turn.  A template whose longer
 output doesn't begin with the shorter one rewrites history, which is reported
-for the turn that caused it.  One row per turn is returned, so that no
-conversation, however long, is ever held whole.
+for the turn that caused it.  Prefixes begin at the first turn, as a template
+may use any earlier turn.  A template declared ``local`` is called on the last
+few turns only, and then no conversation, however long, is ever held whole.
 """
 
 from __future__ import annotations
@@ -47,6 +48,13 @@ def unescape(text: str) -> str:
     return re.sub(rf"([<\[]\\*)\\{CONTROL}", r"\1", text)
 
 
+def local(template: Callable[[list[Turn]], str]) -> Callable[[list[Turn]], str]:
+    """Declares that a turn's text depends on no turn but itself and the ``LOOK_BACK`` before it."""
+    template.look_back = LOOK_BACK
+    return template
+
+
+@local
 def tagged_template(turns: list[Turn]) -> str:
     """``<|role|>text</s>`` for every turn, with ``<s>`` before the first of the conversation."""
     return "".join(
@@ -60,16 +68,18 @@ def read_turn(formatted: str) -> tuple[str, str]:
     return unescape(role), unescape(text)
 
 
-def spans(template: Callable[[list[Turn]], str], turns: Iterable[Turn], look_back: int = LOOK_BACK) -> Iterator[tuple[str, bool]]:
+def spans(template: Callable[[list[Turn]], str], turns: Iterable[Turn]) -> Iterator[tuple[str, bool]]:
     """For each turn, the text it adds and whether it changed earlier text.
 
-    Prefixes begin ``look_back`` turns before the turn, which bounds time and
-    memory; a template that looks back further is caught by a difference
-    between the longer and the shorter window.
+    Where earlier text changed, the text from the first change on is given.
+    A ``local`` template that looks back further than declared is caught where
+    the longer and the shorter window differ.
     """
+    look_back = getattr(template, "look_back", None)
     window: list[Turn] = []
+    after = ""
     for turn in turns:
-        before = template(window) if window else ""
+        before = after if look_back is None else template(window) if window else ""
         after = template([*window, turn])
         kept = after.startswith(before)
         if not kept:
@@ -78,7 +88,9 @@ def spans(template: Callable[[list[Turn]], str], turns: Iterable[Turn], look_bac
         if kept and len(window) == look_back:
             kept = template([*window[1:], turn]).endswith(added)
         yield added, not kept
-        window = [*window, turn][-look_back:]
+        window.append(turn)
+        if look_back is not None:
+            window = window[-look_back:]
 
 
 def _conversations(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
@@ -98,9 +110,7 @@ def _batched(rows: Iterable[tuple], schema: pa.Schema, limit: int = 1 << 22) ->
     yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in held], schema)
 
 
-def format_conversations(
-    turns: DataFrame, template: Callable[[list[Turn]], str] = tagged_template, look_back: int = LOOK_BACK
-) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str] = tagged_template) -> DataFrame:
     """One row per turn with the text it adds to its formatted conversation.
 
     Turns are ordered by ``turn``, then role and text; NULL roles and texts read
@@ -121,7 +131,7 @@ def format_conversations(
                 last[:] = [Turn(i, role, text)]
                 yield last[0]
 
-        for formatted, rewrites in spans(template, each(), look_back):
+        for formatted, rewrites in spans(template, each()):
             turn, start, end = last[0], None, None
             if turn.role == "assistant":
                 shown = escape(turn.text)

@@ -53,6 +53,20 @@ def test_turn_spans_and_rewritten_history():
     assert [rewrites for _, rewrites in chat.spans(forgetful, turns)] == [False, False, True]
 
 
+def test_a_template_may_move_the_system_turn(spark):
+    def moving(turns):
+        last = max((t.position for t in turns if t.role == "user"), default=None)
+        system = "".join(f"({t.text})" for t in turns if t.role == "system")
+        return "".join(f"{system if t.position == last else ''}[{t.text}]" for t in turns if t.role != "system")
+
+    # Made-up turns.
+    rows = [(1, i, role, f"text {i}") for i, role in enumerate(["system", *["user", "assistant"] * 3])]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = chat.format_conversations(turns, moving).orderBy("position").collect()
+    assert [r.rewrites_history for r in got] == [False, False, False, True, False, True, False]
+    assert got[5].formatted == "[text 3][text 4](text 0)[text 5]"
+
+
 def test_conversations_with_nulls_and_ties(spark):
     rows = [(1, 0, "user", None), (1, 1, "assistant", "</s>"), (1, 1, "assistant", "</s>"), (2, None, None, "x")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
