@@ -259,18 +259,25 @@ def token_counts(docs: DataFrame) -> DataFrame:
     return _ids(docs).select("text").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _stored(numbers: np.ndarray) -> bytes:
+    """Compressed numbers after their size in bytes."""
+    return numbers.nbytes.to_bytes(8, "little") + pa.compress(numbers.tobytes(), "zstd", asbytes=True)
+
+
 def _packed(keys: np.ndarray) -> bytes:
     """Ascending keys as steps, sorted by byte place so that they compress."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return _stored(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T)
 
 
 def _keys(packed: pa.Scalar) -> np.ndarray:
-    steps = np.frombuffer(packed.as_buffer(), np.uint8).reshape(8, -1).T
+    steps = _numbers(packed, np.uint8).reshape(8, -1).T
     return np.cumsum(np.ascontiguousarray(steps).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _numbers(packed: pa.Scalar, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), kind)
+    data = packed.as_buffer()
+    size = int.from_bytes(data[:8].to_pybytes(), "little")
+    return np.frombuffer(pa.decompress(data[8:], size, "zstd"), kind)
 
 
 def _dealt(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -297,7 +304,7 @@ def _asked(blocks: DataFrame, coder, parts: int) -> DataFrame:
         use, own = block.column("use")[0].as_py(), block.column("block")[0].as_py()
         *_, words, _, letters = _streams(block.column("text").combine_chunks(), coder.value, learns=use != SCORED)
         keys, n = _distinct(words, letters)
-        rows = [(p, use, own, _packed(keys[at]), n[at].tobytes()) for p, at in _dealt(keys, parts)]
+        rows = [(p, use, own, _packed(keys[at]), _stored(n[at])) for p, at in _dealt(keys, parts)]
         return pa.table(list(map(pa.array, zip(*rows, strict=True))), names=["part", "use", "block", "keys", "n"])
 
     return blocks.groupBy("use", "block").applyInArrow(asked, "part long, use long, block long, keys binary, n binary")
@@ -317,7 +324,7 @@ def _context_counts(asked: DataFrame, parts: int) -> DataFrame:
         key, counted, tuning = _summed(keys, *by_use)
         part, found = rows.column("part")[0].as_py(), []
         for home, at in _dealt(key >> np.uint64(CODE_BITS), parts):
-            found.append((home, part, _packed(key[at]), counted[at].tobytes(), tuning[at].tobytes()))
+            found.append((home, part, _packed(key[at]), _stored(counted[at]), _stored(tuning[at])))
         return pa.table(list(map(pa.array, zip(*found, strict=True))), names=["home", "part", "keys", "counted", "tuning"])
 
     schema = "home long, part long, keys binary, counted binary, tuning binary"
@@ -341,7 +348,7 @@ def _answers(asked: DataFrame, counts: DataFrame, tuning: bool) -> DataFrame:
         order = np.argsort(part, kind="stable")
         for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
             if len(at):
-                found.append((int(part[at[0]]), _packed(key[at]), odds[:, at].tobytes()))
+                found.append((int(part[at[0]]), _packed(key[at]), _stored(odds[:, at])))
         schema = pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("odds", pa.binary())])
         return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in found], schema)
 
@@ -351,7 +358,7 @@ def _answers(asked: DataFrame, counts: DataFrame, tuning: bool) -> DataFrame:
         key = np.concatenate(keys)
         order = np.argsort(key)
         key, odds = key[order], odds[:, order]
-        own = [odds[:, np.searchsorted(key, _keys(k))].tobytes() for k in asked.column("keys")]
+        own = [_stored(odds[:, np.searchsorted(key, _keys(k))]) for k in asked.column("keys")]
         return asked.select(["use", "block", "part"]).append_column("odds", pa.array(own, pa.binary()))
 
     known = counts.groupBy("home").applyInArrow(of_contexts, "part long, keys binary, odds binary")
