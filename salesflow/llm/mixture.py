@@ -136,7 +136,8 @@ def mixture(
     of it count towards the target: all, but for the last document drawn of each
     source, so that a source meets its target to the word.  Texts without words
     are drawn with their block.  NULL is a source of its own.  ``sizes``
-    (``doc_id``, ``source``, ``size``) saves counting words again.
+    (``doc_id``, ``source``, ``size``) saves counting words again.  ``docs`` may have
+    columns of any other name; an empty table gives an empty mix.
     """
     if sizes is None:
         sizes = written(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
@@ -183,8 +184,9 @@ def mixture(
         F.col("source_no").alias("unit_source"), F.col("shard").alias("mix_shard"),
         F.explode(F.sequence(F.col("to") - F.col("n"), F.col("to") - 1)).alias("unit"),
     )
+    # The caller's columns travel in one struct, so their names can't clash with those used here.
     size = F.col("size") if "size" in docs.columns and docs is sizes else word_count("text")
-    own = docs.withColumn("mix_size", size)
+    own = docs.select("doc_id", "source", size.alias("mix_size"), F.struct(*docs.columns).alias("mix_row"))
     copies = (
         own.join(numbered, F.col("source").eqNullSafe(F.col("of_source")))
         .withColumn("mix_block", block)
@@ -202,13 +204,16 @@ def mixture(
         .withColumn("mix_unit", F.col("mix_copy") * F.col("blocks") + F.col("mix_block"))
     )
     same = (F.col("source_no") == F.col("unit_source")) & (F.col("mix_unit") == F.col("unit"))
-    return copies.join(places, same).select(*docs.columns, "mix_size", "mix_copy", "mix_taken", "mix_shard")
+    return copies.join(places, same).select("mix_row.*", "mix_size", "mix_copy", "mix_taken", "mix_shard")
 
 
 def in_shard_order(mix: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix laid out by shard, each in an order of its own hash."""
+    """The mix laid out by shard, each in an order of its own hash.
+
+    Written to files, they hold the mix in ascending order of file name and row.
+    """
     order = F.xxhash64("doc_id", "mix_copy", F.lit(seed + 2))
-    return mix.repartition("mix_shard").sortWithinPartitions("mix_shard", order)
+    return mix.repartitionByRange("mix_shard", order).sortWithinPartitions("mix_shard", order)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

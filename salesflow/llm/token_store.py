@@ -13,24 +13,24 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.store import table
-from salesflow.llm.words import bounds, keys_between, text_bytes, text_slices, _Tables
+from salesflow.llm.text_ids import TextEncoder
+from salesflow.llm.words import text_slices
 from salesflow.session import new_run_folder
 
 SEGMENT_TOKENS = 1 << 20
 RANK_BITS = 512
 SLICE_BYTES = 2 << 20
-CACHED_WORDS = 1 << 17
-WORDS_AT_ONCE = 4096
 MAGIC = b"DAC1"
-SEGMENTS = "first_id long, segment long, doc_ids array<long>, ends array<long>, codes binary"
+SEGMENTS = "part long, segment long, doc_ids array<long>, ends array<long>, codes binary"
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -90,55 +90,18 @@ def id_at(codes: bytes, i: int) -> int:
     return value
 
 
-class WordEncoder:
-    """Ids of texts, with every distinct word of a slice tokenised once.
-
-    Right for tokenizers that drop white space and never join words across it.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[int, np.ndarray] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and where each text's begin."""
-        data, offsets = text_bytes(texts)
-        start, end = bounds(data, offsets, _Tables.get().space)
-        key = keys_between(data, start, end, fold=False)
-        keys, first, at = np.unique(key, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        words = keys.tolist()
-        new = [i for i, k in enumerate(words) if k not in self.known]
-        for part in (new[i : i + WORDS_AT_ONCE] for i in range(0, len(new), WORDS_AT_ONCE)):
-            text = [data[start[first[i]] : end[first[i]]].tobytes().decode("utf-8", "replace") for i in part]
-            for i, e in zip(part, self.tokenizer.encode_batch_fast(text, add_special_tokens=False), strict=True):
-                self.known[words[i]] = np.array(e.ids, dtype=np.uint32)
-        coded = [self.known[k] for k in words]
-        size = np.array([len(c) for c in coded], dtype=np.int64)
-        flat = np.concatenate([*coded, np.zeros(0, np.uint32)])
-        begin = np.cumsum(size) - size
-        sizes = size[at]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        places = np.arange(ends[-1]) + np.repeat(begin[at] - ends[:-1], sizes)
-        return flat[places], ends[np.searchsorted(start, offsets)]
-
-
 def _segment_rows(tokenizer, end_id: int, limit: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, held, ids, ends, total, number = None, [], [], [], 0, 0
+        part, encoder = TaskContext.get().partitionId(), TextEncoder.get(tokenizer.value)
+        held, ids, ends, total, number = [], [], [], 0, 0
 
         def segment() -> pa.RecordBatch:
-            values = [[ids[0]], [number], [ids], [np.cumsum(ends)], [encode_ids(np.concatenate(held))]]
+            values = [[part], [number], [ids], [np.cumsum(ends)], [encode_ids(np.concatenate(held))]]
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            names = ["first_id", "segment", "doc_ids", "ends", "codes"]
+            names = ["part", "segment", "doc_ids", "ends", "codes"]
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], names=names)
 
         for batch in text_slices(batches, limit=SLICE_BYTES):
-            encoder = encoder or WordEncoder(tokenizer.value)
             flat, offsets = encoder.encode(batch.column("text"))
             for doc, a, b in zip(batch.column("doc_id").to_pylist(), offsets[:-1], offsets[1:], strict=True):
                 held.append(np.append(flat[a:b], np.uint32(end_id)))
@@ -155,16 +118,28 @@ def _segment_rows(tokenizer, end_id: int, limit: int):
 
 
 def write_token_store(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 1, segment_tokens: int = SEGMENT_TOKENS
+    docs: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int = 1,
+    segment_tokens: int = SEGMENT_TOKENS,
+    order: Sequence[Column | str] = ("doc_id", "text"),
 ) -> DataFrame:
-    """Writes the ids of whole texts in ascending ``doc_id`` order; returns the stored segments.
+    """Writes the ids of whole texts in ascending ``order``; returns the stored segments.
 
     Each document is followed by ``end_id``; NULL and empty texts are that id alone.
+    ``order`` names columns of ``docs``; the store keeps neither them nor any
+    other column besides the ids.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = narrow.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    keys = [f"order_{i}" for i in range(len(order))]
+    narrow = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").cast("string").alias("text"),
+        *[(F.col(c) if isinstance(c, str) else c).alias(k) for c, k in zip(order, keys, strict=True)],
+    )
+    ordered = narrow.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
     ordered.mapInArrow(_segment_rows(tokenizer, end_id, segment_tokens), SEGMENTS).write.parquet(path)
     return docs.sparkSession.read.schema(SEGMENTS).parquet(path)
 
@@ -184,25 +159,31 @@ def stored_documents(segments: DataFrame) -> DataFrame:
                 sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([row["first_id"]] * len(ends), pa.int64()),
+                        pa.array([row["part"]] * len(ends), pa.int64()),
                         pa.array([row["segment"]] * len(ends), pa.int64()),
                         pa.array(row["doc_ids"], pa.int64()),
                         pa.array(starts, pa.int64()),
                         pa.array(np.diff(ends, prepend=0), pa.int64()),
                         pa.array(sums, pa.int64()),
                     ],
-                    names=["first_id", "segment", "doc_id", "inside", "n_tokens", "ids_crc32"],
+                    names=["part", "segment", "doc_id", "inside", "n_tokens", "ids_crc32"],
                 )
 
     documents = segments.mapInArrow(
-        rows, "first_id long, segment long, doc_id long, inside long, n_tokens long, ids_crc32 long"
+        rows, "part long, segment long, doc_id long, inside long, n_tokens long, ids_crc32 long"
     )
-    before = Window.orderBy("first_id", "segment").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = segments.select("first_id", "segment", F.element_at("ends", -1).alias("n"))
-    starts = sizes.select("first_id", "segment", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    same = documents.first_id.eqNullSafe(starts.first_id) & (documents.segment == starts.segment)
-    return documents.join(starts, same).select(
-        "doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"
+    # Ids before a part, then before a segment within its part.
+    sizes = segments.select("part", "segment", F.element_at("ends", -1).alias("n"))
+    parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
+    before_part = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select("part", F.coalesce(before_part, F.lit(0)).alias("before_part"))
+    inside = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("part", "segment", F.coalesce(F.sum("n").over(inside), F.lit(0)).alias("before"))
+    return documents.join(starts.join(parts, "part"), ["part", "segment"]).select(
+        "doc_id",
+        (F.col("before_part") + F.col("before") + F.col("inside")).alias("start"),
+        "n_tokens",
+        "ids_crc32",
     )
 
 
