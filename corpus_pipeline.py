@@ -21,9 +21,9 @@ from salesflow.session import new_run_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored below the toxicity threshold by a model of all ``labels``."""
     model = toxicity.train(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
-    scored = toxicity.toxicity_scores(docs.withColumnRenamed("score", "own_score"), model)
-    kept = scored.where(F.col("score") < toxicity.THRESHOLD).drop("score")
-    return kept.withColumnRenamed("own_score", "score")
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    scored = toxicity.toxicity_scores(docs.select("text", rest), model)
+    return scored.where(F.col("score") < toxicity.THRESHOLD).select("text", "rest.*").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +45,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place, length and checksum of every document in the stored token ids."""
+    """Place, length and checksum of every document in the stored token ids.
+
+    ``docs`` is read from files; the ids keep the order of their names and rows,
+    in which the mix was shuffled.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    segments = token_store.write_token_store(docs, new_run_folder(spark, "tokens"), tokenizer)
+    order = ("_metadata.file_name", "_metadata.row_index")
+    segments = token_store.write_token_store(docs, new_run_folder(spark, "tokens"), tokenizer, order=order)
     return token_store.stored_documents(segments)
 
 
