@@ -123,16 +123,17 @@ def write_token_store(
     tokenizer_path: str,
     end_id: int = 1,
     segment_tokens: int = SEGMENT_TOKENS,
-    order: Sequence[Column | str] = ("doc_id", "text"),
+    order: Sequence[Column | str] = ("doc_id",),
 ) -> DataFrame:
     """Writes the ids of whole texts in ascending ``order``; returns the stored segments.
 
     Each document is followed by ``end_id``; NULL and empty texts are that id alone.
-    ``order`` names columns of ``docs``; the store keeps neither them nor any
-    other column besides the ids.
+    ``order`` names columns of ``docs``, ties go by a hash of the text; the store
+    keeps neither them nor any other column besides the ids.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
+    order = [*order, F.xxhash64("text")]
     keys = [f"order_{i}" for i in range(len(order))]
     narrow = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
