@@ -34,6 +34,7 @@ SHARDS = 4
 BITS_PER_BYTE, MOST_BITS = 1 / 32, 1 << 27
 KEYS_AT_ONCE = 1 << 22
 COUNTS = "key long, n long"
+WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 
 _ENDS_PIECE = np.zeros(256, dtype=bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -71,10 +72,13 @@ class Phrases:
         known = _holds(bitmap, self.keys[words - 2])
         return self.fits[words - 1] & known[:-1] & known[1:]
 
-    def words(self, place: int, count: int) -> list[str]:
-        """The words from ``place`` on, in lower case."""
-        spans = zip(self.start[place : place + count], self.end[place : place + count], strict=True)
-        return [_FOLD[self.data[a:b]].tobytes().decode("utf-8", "replace") for a, b in spans]
+    def slices(self, place: np.ndarray, words: int) -> pa.Array:
+        """The text from each place to the end of so many words, with A-Z in lower case."""
+        start = self.start[place]
+        size = self.end[place + words - 1] - start
+        ends = np.concatenate(([0], np.cumsum(size)))
+        data = _FOLD[self.data[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)]]
+        return pa.StringArray.from_buffers(len(place), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data))
 
 
 def _holds(bitmap: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -131,71 +135,80 @@ def _scan(earlier, current):
     return rows
 
 
-def _added(scans: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionAll, scans).groupBy("key").agg(F.sum("n").alias("n"))
+def _frequent(counts: DataFrame, threshold: int) -> DataFrame:
+    return counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= threshold)
 
 
 def phrase_counts(dealt: DataFrame, threshold: int = THRESHOLD, shards: int = SHARDS) -> DataFrame:
     """``key`` and ``n`` of every phrase of one to four words that occurs ``threshold`` times or more.
 
-    ``dealt`` has ``lang``, ``text`` and ``shard``, from 0 up to ``shards``.
+    ``dealt`` has ``lang``, ``text`` and ``shard``, from 0 up to ``shards``.  A phrase
+    of k words is active when circle k begins, if not before, so its count is whole
+    when that circle closes; only then are its counts from all shards added up.
     """
     context = dealt.sparkSession.sparkContext
     bitmap = empty_bitmap(dealt)
-    current, last, scans = context.broadcast(bitmap), [None] * shards, []
+    current, last, scans, whole = context.broadcast(bitmap), [None] * shards, [], []
 
-    def activated(counts: DataFrame):
-        """The bitmap with the phrases of ``counts`` that can be part of a longer one."""
+    def activated(frequent: DataFrame):
+        """The bitmap with those phrases that can be part of a longer one."""
         nonlocal bitmap
-        grown = with_keys(bitmap, counts.where((F.col("n") >= threshold) & (F.expr("key & 3") < LONGEST - 1)))
+        grown = with_keys(bitmap, frequent.where(F.expr("key & 3") < LONGEST - 1))
         if (grown == bitmap).all():
             return current
         bitmap = grown
         return context.broadcast(grown)
 
-    while any(known is not current for known in last):
+    for words in range(1, LONGEST + 1):
         for shard in range(shards):
             if last[shard] is not current:
                 texts = dealt.where(F.col("shard") == shard).select("lang", "text")
-                found = texts.mapInArrow(_scan(last[shard], current), COUNTS)
-                scans.append(written(found.groupBy("key").agg(F.sum("n").alias("n")), "phrase-counts"))
+                scans.append(written(texts.mapInArrow(_scan(last[shard], current), COUNTS), "phrase-counts"))
                 last[shard] = current
-                # Before the circle closes, a phrase can show its frequency in one shard alone.
-                current = activated(scans[-1])
-        current = activated(_added(scans))
-    return written(_added(scans).where(F.col("n") >= threshold), "frequent-phrases")
+                # What repeats within tasks of one shard often enough needs no other proof.
+                current = activated(_frequent(scans[-1].where("n > 1"), threshold))
+        found = reduce(DataFrame.unionAll, scans).where(F.expr("key & 3") == words - 1)
+        whole.append(written(_frequent(found, threshold), "frequent-phrases"))
+        current = activated(whole[-1])
+    return reduce(DataFrame.unionAll, whole)
 
 
 def _named(frequent):
-    """Language and words of each frequent phrase, once a task; without a key, a language's number of words."""
+    """Key, language and text of each frequent phrase, once in a task."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros(0, dtype=np.uint64), {}
+        seen = np.zeros(0, dtype=np.uint64)
         for batch in text_slices(batches):
-            phrases, langs = Phrases(batch), batch.column("lang").to_pylist()
-            for text, n in enumerate(np.bincount(phrases.text, minlength=batch.num_rows).tolist()):
-                total[langs[text]] = total.get(langs[text], 0) + n
-            key, lang, words = [], [], []
-            for k in range(LONGEST):
-                at = np.flatnonzero(phrases.fits[k] & _holds(frequent.value, phrases.keys[k])) if len(phrases.fits[k]) else []
-                found, first = np.unique(phrases.keys[k][at], return_index=True) if len(at) else (seen[:0], [])
+            phrases = Phrases(batch)
+            for k, keys in enumerate(phrases.keys):
+                at = np.flatnonzero(phrases.fits[k] & _holds(frequent.value, keys))
+                found, first = np.unique(keys[at], return_index=True)
                 new = ~np.isin(found, seen, assume_unique=True)
-                for place in at[first][new].tolist() if new.any() else []:
-                    lang.append(langs[phrases.text[place]])
-                    words.append(phrases.words(place, k + 1))
-                key.append(found[new])
-            keys = np.concatenate(key)
-            seen = np.union1d(seen, keys)
-            yield _names(pa.array(keys.view(np.int64)), lang, words, [0] * len(keys))
-        yield _names([None] * len(total), list(total), [None] * len(total), list(total.values()))
+                seen, place = np.concatenate((seen, found[new])), at[first[new]]
+                lang = batch.column("lang").take(pa.array(phrases.text[place]))
+                columns = [pa.array(found[new].view(np.int64)), lang, phrases.slices(place, k + 1)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "lang", "phrase"])
 
     return rows
 
 
-def _names(key, lang: list, words: list, n: list) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.int64()]
-    columns = [pa.array(c, k) for c, k in zip((key, lang, words, n), kinds, strict=True)]
-    return pa.RecordBatch.from_arrays(columns, names=["key", "lang", "words", "n_words"])
+def phrase_names(dealt: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
+    """``counts`` with ``lang`` and ``words`` in place of the key.
+
+    One shard names nearly all phrases; the others are read only for those it lacks.
+    """
+    context, named, open_keys = dealt.sparkSession.sparkContext, [], counts
+    for shard in range(shards):
+        bitmap = with_keys(empty_bitmap(dealt), open_keys)
+        if not bitmap.any():
+            break
+        texts = dealt.where(F.col("shard") == shard).select("lang", "text")
+        found = texts.mapInArrow(_named(context.broadcast(bitmap)), "key long, lang string, phrase string")
+        once = found.groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("name"))
+        named.append(written(open_keys.join(once, "key").select("key", "n", "name.*"), "phrase-names"))
+        open_keys = written(open_keys.join(named[-1], "key", "left_anti"), "phrases-without-name")
+    empty = counts.select("key", "n", F.lit("").alias("lang"), F.lit("").alias("phrase")).where("false")
+    return reduce(DataFrame.unionAll, named, empty).select("lang", F.split("phrase", "[ \t]+").alias("words"), "n")
 
 
 def collocations(docs: DataFrame, threshold: int = THRESHOLD, nested_percent: int = 80, shards: int = SHARDS) -> DataFrame:
@@ -218,14 +231,8 @@ def collocations(docs: DataFrame, threshold: int = THRESHOLD, nested_percent: in
     dealt = spark.read.schema(dealt.schema).parquet(path)
     counts = phrase_counts(dealt, threshold, shards)
 
-    bitmap = spark.sparkContext.broadcast(with_keys(empty_bitmap(dealt), counts))
-    names = dealt.select("lang", "text").mapInArrow(
-        _named(bitmap), "key long, lang string, words array<string>, n_words long"
-    )
-    names = written(names, "phrase-names")
-    totals = names.where("key IS NULL").groupBy("lang").agg(F.sum("n_words").alias("n"))
-    one = names.where("key IS NOT NULL").groupBy("key").agg(F.min(F.struct("lang", "words")).alias("phrase"))
-    phrases = written(counts.withColumnRenamed("n", "a").join(one, "key").select("phrase.*", "a"), "phrases")
+    totals = texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD))).cast("long").alias("n"))
+    phrases = written(phrase_names(dealt, counts, shards).withColumnRenamed("n", "a"), "phrases")
 
     part = lambda name, count: phrases.select("lang", F.col("words").alias(name), F.col("a").alias(count))
     cuts = phrases.where(F.size("words") > 1).select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("cut"))
