@@ -209,7 +209,7 @@ def conform_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def _flag_known(facts: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_known(facts: DataFrame, dim: DataFrame, key: str, flag: str) -> DataFrame:
     ids = dim.select(key).distinct().withColumn(flag, F.lit(True))
     return facts.join(ids, key, "left")
 
@@ -233,8 +233,8 @@ def with_reject_reason(new_facts: DataFrame, stores: DataFrame, products: DataFr
     NULL store, product, date and customer keys are allowed: dates and
     customers resolve because the same load adds them first.
     """
-    flagged = _flag_known(new_facts, stores, "store_id", "_store_known")
-    flagged = _flag_known(flagged, products, "product_id", "_product_known")
+    flagged = flag_known(new_facts, stores, "store_id", "_store_known")
+    flagged = flag_known(flagged, products, "product_id", "_product_known")
     return flagged.withColumn("reason", reject_reason()).drop("_store_known", "_product_known")
 
 

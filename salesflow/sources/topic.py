@@ -120,13 +120,19 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
 def write_messages(
     messages: DataFrame, target: str, format: str = "text", options: dict[str, str] | None = None
 ) -> None:
-    """Publish one unkeyed message per row of ``messages`` (column ``value``).
+    """Publish one message per row of ``messages`` (column ``value``).
 
-    ``format="kafka"`` writes to the topic named in ``options["topic"]``
-    (with ``kafka.bootstrap.servers``); any file format writes to the folder
-    ``target``, one message per line for ``text``.
+    A column ``message_key`` becomes the message's key, by which a broker keeps
+    a transaction's versions in order and can compact them.  ``format="kafka"``
+    writes to the topic named in ``options["topic"]`` (with
+    ``kafka.bootstrap.servers``).  File formats write to the folder ``target``:
+    ``text`` one message per line, without keys; others every column.
     """
-    values = messages.select("value")
+    if format == "kafka":
+        key = [F.col("message_key").alias("key")] if "message_key" in messages.columns else []
+        values = messages.select(*key, "value")
+    else:
+        values = messages.select("value") if format == "text" else messages
     if format == "kafka":
         values.write.format("kafka").options(**(options or {})).save()
         return
