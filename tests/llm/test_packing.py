@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from salesflow.llm.packing import pack_documents
-from tests.llm.rows import documents, odd_texts, prose
+from rows import documents, odd_texts, prose
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from salesflow.llm.phrases import collocations
-from tests.llm.rows import documents, odd_texts
+from rows import documents, odd_texts
 
 
 def counted_by_hand(rows, threshold):
