@@ -1,8 +1,9 @@
 """Command-line entry points for the scheduled and long-running jobs.
 
     python -m salesflow load-warehouse --lake L --warehouse W --stores S --products P --load-date D
+                               [--first-date F] [--last-date L]
     python -m salesflow init-warehouse --warehouse W --stores S --products P
-    python -m salesflow stream --layer bronze|silver|quarantine|all --topic T --root R
+    python -m salesflow stream --layer bronze|silver|quarantine|all|together --topic T --root R
                                [--stores S --products P] [--kafka-servers H] [--available-now]
     python -m salesflow dashboard --live L --watch-list W [--interval 10] [--refreshes N]
 
@@ -30,6 +31,7 @@ from salesflow.sources.topic import TopicSource
 from salesflow.sources.warehouse import JdbcWarehouse, ParquetWarehouse
 from salesflow.streaming import jobs
 from salesflow.streaming.jobs import JobPaths, StreamSettings
+from salesflow.streaming.layers import Layers, start_layers
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--stores", required=True)
     load.add_argument("--products", required=True)
     load.add_argument("--load-date", type=dt.date.fromisoformat, required=True)
+    load.add_argument("--first-date", type=dt.date.fromisoformat, help="load sales from this date on")
+    load.add_argument("--last-date", type=dt.date.fromisoformat, help="load sales up to this date")
 
     init = sub.add_parser("init-warehouse", help="create the star tables and load the dimensions")
     init.add_argument("--warehouse", required=True)
@@ -49,7 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--products", required=True)
 
     stream = sub.add_parser("stream", help="stream the topic into the lake layers and live metrics")
-    stream.add_argument("--layer", choices=["bronze", "silver", "quarantine", "all"], default="all")
+    stream.add_argument("--layer", choices=["bronze", "silver", "quarantine", "all", "together"], default="all",
+                        help="'all' runs a query for each layer, 'together' one query for all")
     stream.add_argument("--topic", required=True, help="topic name (Kafka) or archive path (files)")
     stream.add_argument("--root", required=True, help="folder for sinks and checkpoints")
     stream.add_argument("--stores")
@@ -59,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
 
     dash = sub.add_parser("dashboard", help="refresh the live KPIs and ranking on an interval")
-    dash.add_argument("--live", required=True, help="serving table root (versioned) or Parquet path")
+    dash.add_argument("--live", required=True, help="serving table or plain Parquet records")
     dash.add_argument("--watch-list", required=True)
     dash.add_argument("--interval", type=float, default=10.0)
     dash.add_argument("--refreshes", type=int)
@@ -89,7 +94,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "load-warehouse":
         report = load_warehouse(
             spark,
-            read_lake(spark, args.lake),
+            read_lake(spark, args.lake, args.first_date, args.last_date),
             _warehouse(spark, args.warehouse),
             read(args.stores),
             read(args.products),
@@ -105,7 +110,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "stream":
         source, paths = _source(args), JobPaths(args.root)
         settings = StreamSettings(args.trigger_seconds, args.available_now)
-        if args.layer == "bronze":
+        if args.layer == "together":
+            target = Layers(spark, paths.sink("layers"))
+            checkpoint = paths.checkpoint("layers")
+            queries = [
+                start_layers(spark, source, read(args.stores), read(args.products), target, checkpoint, settings)
+            ]
+        elif args.layer == "bronze":
             queries = [
                 jobs.start_bronze(
                     spark, source, paths.sink("bronze"), paths.checkpoint("bronze"), settings
@@ -125,11 +136,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                 )
             ]
         else:
-            serving_root = paths.sink("serving")
-            serving = ServingTable(spark, serving_root)
-            try:
-                serving.version()
-            except Exception:
+            serving = ServingTable(spark, paths.sink("serving"))
+            if not serving.exists():
                 serving.create()
             queries = jobs.start_sales_job(
                 spark, source, read(args.stores), read(args.products), paths, serving, settings
@@ -143,10 +151,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                 q.stop()
     elif args.command == "dashboard":
         def view():
-            try:
-                metrics = ServingTable(spark, args.live).read()
-            except Exception:
-                metrics = read(args.live)
+            serving = ServingTable(spark, args.live)
+            metrics = serving.read() if serving.exists() else read(args.live)
             return live.dashboard_view(live.watched_store_metrics(metrics, read(args.watch_list)))
 
         live_plans.run_dashboard(

@@ -128,40 +128,6 @@ def dashboard_view(watched: DataFrame) -> DataFrame:
     )
 
 
-def merge_serving(existing: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Upsert candidates into the serving table, never going back in time.
-
-    ``candidates`` has key, window_end, last_updated, total_sales_last_minute
-    (see :func:`latest_per_store`).  A candidate replaces an existing record
-    when its window end is at or after the record's time; unreadable or
-    missing times count as older.  Keys without a candidate stay unchanged.
-    Merging the same candidates twice gives the same table.
-    """
-    old = existing.select(
-        "key",
-        F.col("last_updated").alias("_old_updated"),
-        F.col("total_sales_last_minute").alias("_old_total"),
-        parse_serving_time(F.col("last_updated")).alias("_old_time"),
-    )
-    new = candidates.select(
-        "key",
-        F.col("window_end").alias("_new_time"),
-        F.col("last_updated").alias("_new_updated"),
-        F.col("total_sales_last_minute").alias("_new_total"),
-    )
-    both = old.join(new, "key", "full_outer")
-    take_new = F.col("_new_time").isNotNull() & (
-        F.col("_old_time").isNull() | (F.col("_new_time") >= F.col("_old_time"))
-    )
-    return both.select(
-        "key",
-        F.when(take_new, F.col("_new_updated")).otherwise(F.col("_old_updated")).alias("last_updated"),
-        F.when(take_new, F.col("_new_total")).otherwise(F.col("_old_total")).alias(
-            "total_sales_last_minute"
-        ),
-    )
-
-
 STALENESS_COLUMNS = ["key", "store_name", "last_updated", "minutes_behind", "status"]
 
 

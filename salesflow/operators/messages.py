@@ -174,7 +174,11 @@ def quarantine(records: DataFrame) -> DataFrame:
     payload is kept as text with invalid UTF-8 bytes replaced by U+FFFD.
     Works on batch and streaming input alike (a single pass, no join).
     """
-    decoded = decode_transactions(records, carry=("value",))
+    return quarantined(decode_transactions(records, carry=("value",)))
+
+
+def quarantined(decoded: DataFrame) -> DataFrame:
+    """As :func:`quarantine`, from decoded records that carry their ``value``."""
     return (
         decoded.select(
             "topic_partition",

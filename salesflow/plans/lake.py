@@ -14,8 +14,9 @@ from salesflow.operators import baskets, forecast, prices, reports, warehouse, w
 from salesflow.plans import warehouse_load
 from salesflow.plans.inputs import Inputs
 from salesflow.session import new_run_folder
-from salesflow.sources.lake import write_by_sale_date
+from salesflow.sources.lake import read_lake, write_by_sale_date
 from salesflow.sources.topic import write_messages
+from salesflow.sources.warehouse import ParquetWarehouse
 
 
 def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +68,33 @@ def lake_fact_load_rejects(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _warehouse_copy(spark: SparkSession, inp: Inputs) -> ParquetWarehouse:
+    return warehouse_load.stage_warehouse(
+        spark,
+        {
+            "dim_date": inp.wh_dates(),
+            "dim_customers": inp.wh_customers(),
+            "fact_sales": inp.wh_facts(),
+        },
+    )
+
+
+def ranged_warehouse_load(
+    spark: SparkSession, folder: str, first: dt.date, last: dt.date, load_date: dt.date
+) -> DataFrame:
+    """As :func:`staged_warehouse_load`, for the sales from ``first`` to ``last`` only.
+
+    The lake is first stored by sale date, as a lake that is loaded daily would
+    be, so the load reads the folders of these dates and nothing else.
+    """
+    inp = Inputs(spark, folder)
+    path = new_run_folder(spark, "lake-by-date")
+    write_by_sale_date(spark, inp.lake(), path)
+    store = _warehouse_copy(spark, inp)
+    lines = read_lake(spark, path, first, last)
+    return warehouse_load.load_warehouse(spark, lines, store, inp.stores(), inp.products(), load_date)
+
+
 def staged_warehouse_load(spark: SparkSession, folder: str, load_date: dt.date) -> DataFrame:
     """Run the incremental load against a working copy of the folder's warehouse.
 
@@ -75,14 +103,7 @@ def staged_warehouse_load(spark: SparkSession, folder: str, load_date: dt.date)
     is never written), then the lake is loaded into it.  Returns the report.
     """
     inp = Inputs(spark, folder)
-    store = warehouse_load.stage_warehouse(
-        spark,
-        {
-            "dim_date": inp.wh_dates(),
-            "dim_customers": inp.wh_customers(),
-            "fact_sales": inp.wh_facts(),
-        },
-    )
+    store = _warehouse_copy(spark, inp)
     return warehouse_load.load_warehouse(
         spark, inp.lake(), store, inp.stores(), inp.products(), load_date
     )

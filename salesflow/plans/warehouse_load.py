@@ -37,10 +37,9 @@ REJECTS_SCHEMA = "sale_id string, product_id int, store_id int, reason string, l
 
 def _kept_rejects(spark: SparkSession, store: Warehouse) -> DataFrame:
     """The rejects already kept (none before the first load that rejects)."""
-    try:
+    if store.exists(REJECTS_TABLE):
         return store.read(REJECTS_TABLE)
-    except Exception:
-        return spark.createDataFrame([], REJECTS_SCHEMA)
+    return spark.createDataFrame([], REJECTS_SCHEMA)
 
 
 def new_rejects(rejects: DataFrame, kept: DataFrame) -> DataFrame:

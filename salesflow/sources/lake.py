@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,29 @@ from salesflow.schemas import SILVER_COLUMNS
 from salesflow.session import use_utc
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """Every silver row under ``path`` (any Hadoop URI: file, s3a, abfs...)."""
-    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+def sold_between(lines: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Lines sold from ``first`` to ``last`` (UTC dates, both included).
+
+    A lake stored by ``sale_date`` is read in these dates' folders only;
+    elsewhere the range is compared with the event time.
+    """
+    if "sale_date" in lines.columns:
+        return lines.where(F.col("sale_date").between(F.lit(first), F.lit(last)))
+    start, end = (dt.datetime.combine(d, dt.time(), dt.UTC) for d in (first, last + dt.timedelta(days=1)))
+    return lines.where((F.col("sale_timestamp") >= F.lit(start)) & (F.col("sale_timestamp") < F.lit(end)))
+
+
+def read_lake(
+    spark: SparkSession, path: str, first: dt.date | None = None, last: dt.date | None = None
+) -> DataFrame:
+    """The silver rows under ``path`` (any Hadoop URI: file, s3a, abfs...).
+
+    ``first`` and ``last`` limit them to a range of sale dates.
+    """
+    lines = spark.read.parquet(path)
+    if first or last:
+        lines = sold_between(lines, first or dt.date.min, last or dt.date(9999, 12, 30))
+    return lines.select(*SILVER_COLUMNS)
 
 
 def write_by_sale_date(

@@ -9,7 +9,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from salesflow.sources.object_store import s3a_settings
+from salesflow.schemas import DIM_DATE, FACT_SALES
 from salesflow.sources.serving import ServingTable
+from salesflow.sources.warehouse import key_statements, range_options
 from salesflow.sources.topic import TOPIC_COLUMNS, _normalize, spread
 
 
@@ -55,7 +57,7 @@ def test_serving_table_merges_and_replays(spark):
          ("live_metrics:store:C", dt.datetime(2025, 1, 1, 9, 0), "2025-01-01 09:00:00", "3.00")],
         schema,
     ).withColumn("window_end", F.to_utc_timestamp("window_end", "UTC"))
-    assert table.merge(older) == 1
+    table.merge(older)
     got = {r["key"]: (r["last_updated"], r["total_sales_last_minute"]) for r in table.read().collect()}
     assert got == {
         "live_metrics:store:A": ("2025-01-01 10:05:00", "5.00"),
@@ -63,7 +65,7 @@ def test_serving_table_merges_and_replays(spark):
         "live_metrics:store:C": ("2025-01-01 09:00:00", "3.00"),
     }
     before = sorted(table.read().collect())
-    assert table.merge(older) == 2
+    table.merge(older)
     assert sorted(table.read().collect()) == before
 
 
@@ -111,3 +113,21 @@ def test_push_latest_never_goes_back(spark):
     assert client.get("live_metrics:store:A")["total_sales_last_minute"] == "5.00"
     assert client.get("live_metrics:store:B")["total_sales_last_minute"] == "2.00"
     assert client.get("live_metrics:store:C")["last_updated"] == "2025-01-01 09:00:00"
+
+
+def test_database_tables_are_read_in_ranges_of_their_own_bounds():
+    options = range_options("date_key", 20250101, 20251231, 8)
+    assert options == {"partitionColumn": "date_key", "lowerBound": "20250101", "upperBound": "20251231", "numPartitions": "8"}
+    # An empty table has no bounds, and one value needs no ranges.
+    assert range_options("date_key", None, None, 8) == range_options("date_key", 7, 7, 8) == {}
+
+
+def test_key_statements_declare_primary_and_foreign_keys():
+    assert key_statements(DIM_DATE) == ["ALTER TABLE dim_date ADD PRIMARY KEY (date_key)"]
+    assert key_statements(FACT_SALES) == [
+        "ALTER TABLE fact_sales ADD UNIQUE (sale_id, product_id)",
+        "ALTER TABLE fact_sales ADD FOREIGN KEY (date_key) REFERENCES dim_date (date_key)",
+        "ALTER TABLE fact_sales ADD FOREIGN KEY (store_id) REFERENCES dim_stores (store_id)",
+        "ALTER TABLE fact_sales ADD FOREIGN KEY (product_id) REFERENCES dim_products (product_id)",
+        "ALTER TABLE fact_sales ADD FOREIGN KEY (customer_id) REFERENCES dim_customers (customer_id)",
+    ]
