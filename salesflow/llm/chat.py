@@ -7,6 +7,9 @@ output doesn't begin with the shorter one rewrites history, which is reported
 for the turn that caused it.  Prefixes begin at the first turn, as a template
 may use any earlier turn.  A template declared ``local`` is called on the last
 few turns only, and then no conversation, however long, is ever held whole.
+
+Where an assistant's text lies is found the same way: the turn is rendered twice
+more with one-letter texts, which differ in that place alone.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 LOOK_BACK = 2
 CONTROL = r"(?=/?s>|/?INST\]|</?SYS>>|\|)"
 FORMATTED = (
-    "conv_id long, position long, formatted string, loss_start int, loss_end int, rewrites_history boolean"
+    "conv_id long, position long, formatted string, loss_start int, loss_end int, rewrites_history boolean, "
+    "text_kept boolean"
 )
 
 
@@ -68,8 +72,28 @@ def read_turn(formatted: str) -> tuple[str, str]:
     return unescape(role), unescape(text)
 
 
+def text_place(template: Callable[[list[Turn]], str], turns: list[Turn], rendered: str) -> tuple[int, int] | None:
+    """Where the last turn's text begins and ends in ``rendered``, the output for ``turns``.
+
+    None where the text around it depends on it, or it isn't shown.
+    """
+    one, other = (template([*turns[:-1], replace(turns[-1], text=letter)]) for letter in "ab")
+    start = next((i for i, (a, b) in enumerate(zip(one, other, strict=False)) if a != b), None)
+    if start is None or one[start + 1 :] != other[start + 1 :]:
+        return None
+    end = len(rendered) - len(one) + start + 1
+    return (start, end) if end >= start and rendered[:start] == one[:start] and rendered[end:] == one[start + 1 :] else None
+
+
 def spans(template: Callable[[list[Turn]], str], turns: Iterable[Turn]) -> Iterator[tuple[str, bool]]:
-    """For each turn, the text it adds and whether it changed earlier text.
+    """For each turn, the text it adds and whether it changed earlier text."""
+    return ((added, rewrites) for added, rewrites, _ in located_spans(template, turns, ()))
+
+
+def located_spans(
+    template: Callable[[list[Turn]], str], turns: Iterable[Turn], roles: Iterable[str] = ("assistant",)
+) -> Iterator[tuple[str, bool, tuple[int, int] | None]]:
+    """As :func:`spans`, with the place of the turn's own text in what it adds, for turns of ``roles``.
 
     Where earlier text changed, the text from the first change on is given.
     A ``local`` template that looks back further than declared is caught where
@@ -87,7 +111,10 @@ def spans(template: Callable[[list[Turn]], str], turns: Iterable[Turn]) -> Itera
         added = after[len(before) if kept else same :]
         if kept and len(window) == look_back:
             kept = template([*window[1:], turn]).endswith(added)
-        yield added, not kept
+        place = text_place(template, [*window, turn], after) if turn.role in roles else None
+        before_added = len(after) - len(added)
+        place = (place[0] - before_added, place[1] - before_added) if place and place[0] >= before_added else None
+        yield added, not kept, place
         window.append(turn)
         if look_back is not None:
             window = window[-look_back:]
@@ -115,12 +142,15 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str]
 
     Turns are ordered by ``turn``, then role and text; NULL roles and texts read
     as empty.  ``loss_start`` and ``loss_end`` mark an assistant's text within
-    ``formatted``, and are NULL elsewhere.  Rows come out in order within each
+    ``formatted``, and are NULL elsewhere.  ``text_kept`` is false for assistants
+    whose text can't be located or is shown otherwise than as it is or escaped,
+    trimmed for instance, and NULL for other roles.  Rows come out in order within each
     partition, and a conversation lies in one partition.
     """
     schema = pa.schema([
         ("conv_id", pa.int64()), ("position", pa.int64()), ("formatted", pa.string()),
         ("loss_start", pa.int32()), ("loss_end", pa.int32()), ("rewrites_history", pa.bool_()),
+        ("text_kept", pa.bool_()),
     ])
 
     def of_conversation(conv_id: int, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -131,14 +161,12 @@ def format_conversations(turns: DataFrame, template: Callable[[list[Turn]], str]
                 last[:] = [Turn(i, role, text)]
                 yield last[0]
 
-        for formatted, rewrites in spans(template, each()):
-            turn, start, end = last[0], None, None
+        for formatted, rewrites, place in located_spans(template, each()):
+            turn, (start, end) = last[0], place or (None, None)
+            kept = None
             if turn.role == "assistant":
-                shown = escape(turn.text)
-                start = formatted.rfind(shown)
-                end = start + len(shown) if start >= 0 else None
-                start = start if start >= 0 else None
-            yield conv_id, turn.position, formatted, start, end, rewrites
+                kept = place is not None and formatted[start:end] in (turn.text, escape(turn.text))
+            yield conv_id, turn.position, formatted, start, end, rewrites, kept
 
     def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _conversations(batches, "conv_id", "role", "text")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm.samples import fold
-from salesflow.llm.store import table, written
+from salesflow.llm.store import shuffles_dropped, table, written
 from salesflow.llm.words import _Tables, bounds, keys_between, mix, text_bytes, text_slices
 
 RANKED_WORDS = 65_533
@@ -464,7 +464,7 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
         key, first, at, past, which, symbol, words, begins, letters = streams
         natural, plain = model.value.log_probability(words), np.full(len(key), np.log(unranked))
         if len(own.counts):
-            plain += np.where(symbol == SPELLED, 0, np.log(own.counts[at] / total) - np.log(unranked))
+            plain += np.where(symbol == SPELLED, 0, np.log(own.counts[at] / (total + 1)) - np.log(unranked))
         spelled = np.zeros(0)
         if len(past):
             spelled = np.add.reduceat(model.value.log_probability(letters), begins[:-1])[which] / np.log(10)
@@ -527,5 +527,6 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Probabilities of all ``documents``, learned from six sevenths of them."""
     held_out = fold("doc_id", 7) == 2
-    scores = text_scores(table(spark, folder, "documents"), ~held_out)
+    with shuffles_dropped(spark):
+        scores = text_scores(table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

@@ -24,14 +24,14 @@ from salesflow.llm.store import table, written
 KINDS = ("email", "ip", "card", "phone")
 WORD = "term"
 DISCLOSURE = 0.95
-SUPPORT = 20
+CHANCE = 1e-9
 NO_SPANS = "array<struct<start:int,kind:int,end:int>>"
 _MARK, _OTHER = "\u0001", "\u0002"
 _SPACE = r"[\x20\x09-\x0D]"
 _LOCAL, _LABEL = r"[A-Za-z0-9._%+\x01-]", r"[A-Za-z0-9-]"
 _EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}++\x01[A-Za-z0-9\x01-]++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-_CARD = r"[0-9][0-9\x01]++"
+_CARD = r"[0-9][0-9\x01]{13,}+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 
@@ -112,32 +112,34 @@ def _words(text: Column) -> Column:
 
 
 def revealing_words(
-    docs: DataFrame, private: DataFrame, threshold: float = DISCLOSURE, support: int = SUPPORT
+    docs: DataFrame, private: DataFrame, threshold: float = DISCLOSURE, chance: float = CHANCE
 ) -> DataFrame:
     """``word_key`` and ``kinds`` (flags) of words that disclose kinds of personal data.
 
     ``private`` has the ``text`` and ``spans`` of the documents of ``docs`` that
     hold personal data.  For word w and kind k the disclosure is
-    ln(P(w, k) / (P(w) P(k))) / -ln P(k), 1 when w appears with k only.  Words
-    seen with a kind in fewer than ``support`` documents are not judged.
+    ln(P(w, k) / (P(w) P(k))) / -ln P(k), 1 when w appears with k only.  A word
+    that has nothing to do with k appears beside it c times with a probability
+    of P(k)^c; it is not judged where that is more than ``chance``.
     """
     has = [F.exists("spans", _is_kind(k)).cast("long").alias(name) for k, name in enumerate(KINDS)]
     kinds = private.select("text", *has)
+    total, holding = docs.count(), kinds.agg(*(F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in KINDS)).first()
+    information = {k: math.log(total / holding[k]) for k in KINDS if 0 < holding[k] < total}
+    least = {k: -math.log(chance) / information[k] for k in information}
     beside = (
         kinds.select(F.explode(_words(F.col("text"))).alias("word"), *KINDS)
         .groupBy(F.xxhash64("word").alias("word_key"))
         .agg(*(F.sum(k).alias(k) for k in KINDS))
-        .where(F.greatest(*KINDS) >= support)
+        .where(F.greatest(*KINDS) >= min(least.values(), default=math.inf))
     )
     everywhere = (
         docs.select(F.explode(_words(F.col("text"))).alias("word"))
         .groupBy(F.xxhash64("word").alias("word_key"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    total, holding = docs.count(), kinds.agg(*(F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in KINDS)).first()
-    information = {k: math.log(total / holding[k]) for k in KINDS if 0 < holding[k] < total}
     disclosed = [
-        ((F.col(k) >= support) & (1 + F.log(F.col(k) / F.col("n")) / information[k] >= threshold))
+        ((F.col(k) >= least[k]) & (1 + F.log(F.col(k) / F.col("n")) / information[k] >= threshold))
         if k in information else F.lit(False)
         for k in KINDS
     ]
@@ -152,7 +154,7 @@ def _quoted(word: Column) -> Column:
     return F.concat(F.lit(r"\Q"), F.replace(word, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
 
 
-def personal_data(docs: DataFrame, threshold: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
+def personal_data(docs: DataFrame, threshold: float = DISCLOSURE, chance: float = CHANCE) -> DataFrame:
     """``doc_id``, ``base`` and ``spans`` of the documents that hold personal data.
 
     ``base`` are the spans of known forms, ``spans`` those and the words that
@@ -162,7 +164,7 @@ def personal_data(docs: DataFrame, threshold: float = DISCLOSURE, support: int =
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     private = written(docs.withColumn("spans", known_forms(F.col("text"))).where(F.size("spans") > 0), "private")
-    words = revealing_words(docs, private, threshold, support)
+    words = revealing_words(docs, private, threshold, chance)
     own = private.select("doc_id", "spans", F.explode(_words(F.col("text"))).alias("word"))
     holds = lambda d, k: d & F.exists("spans", _is_kind(k))
     telling = (
