@@ -217,15 +217,19 @@ def in_shard_order(mix: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """What a mix of all ``documents`` takes of each: ``taken`` words of ``size``, and the ``shards`` it lies in."""
+    """What a mix of all ``documents`` takes of each: ``taken`` words of ``size``.
+
+    Of its one or two copies, the first and last shard are given.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size"))
     sizes = written(docs, "sizes")
     taken = mixture(sizes, sizes).groupBy("doc_id").agg(
-        F.sum("mix_taken").alias("taken"), F.sort_array(F.collect_list("mix_shard")).alias("shards")
+        F.sum("mix_taken").alias("taken"), F.min("mix_shard").alias("first_shard"), F.max("mix_shard").alias("last_shard")
     )
     targets = source_targets(sizes).withColumnRenamed("source", "of_source")
     return (
         sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source")))
         .join(taken, "doc_id", "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "shards")
+        .withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+        .select("doc_id", "size", "source_size", "target", "taken", "first_shard", "last_shard")
     )
