@@ -40,8 +40,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, repeated or left out so that sources meet their targets."""
-    mix = mixture.mixture(docs)
-    return mixture.in_shard_order(mix).select(*docs.columns)
+    own = ["doc_id", "source", "text"]
+    rest = F.struct(*[c for c in docs.columns if c not in own]).alias("rest")
+    mix = mixture.in_shard_order(mixture.mixture(docs.select(*own, rest)))
+    return mix.select(*own, "rest.*").select(*docs.columns)
 
 
 def store_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
