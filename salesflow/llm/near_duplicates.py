@@ -6,9 +6,13 @@ that a fixed random sequence names ("optimal densification"), so short texts
 get whole signatures too.  Signatures are cut into bands, and documents that
 agree in a band share a bucket.  A bucket with n documents yields at most
 2(n - 1) candidate links, from its centres to the others, never all pairs.  Links are confirmed
-on the full shingle sets.  A second round links documents that still lie in
-different components to centres drawn anew for every bucket, which finds links
-between documents that both differ from the first centres.
+on the full shingle sets.
+
+Pages of one template share buckets although most aren't linked, and two of
+them can be linked with each other but with no centre.  Documents of buckets that
+still hold several components are therefore signed anew, on the shingles that
+set them apart from their family.  These tell its members from each other, so
+they fall into small buckets; stars there are drawn until they find no more links.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.components import connected_components
@@ -27,6 +31,8 @@ from salesflow.llm.words import mix, text_slices, words_of
 SHINGLE_WORDS = 5
 BANDS = 30
 BAND_BINS = 5
+FAMILY_SAMPLE = 9
+MARKS = 128
 SIGNATURE = "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>"
 
 
@@ -141,6 +147,89 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _set_apart(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Documents of the buckets that hold several components, signed by what is their own.
+
+    Documents that share such buckets form a family.  ``apart`` counts the
+    shingles in which a document differs from the family's usual ones (those of
+    most of a few members), and ``marks`` are the smallest of these.
+    """
+    split = placed.groupBy("bucket").agg(
+        F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    ).where("low < high AND n > 2")
+    related = written(placed.join(split, "bucket").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct(), "related")
+    family = connected_components(related).withColumnRenamed("node", "a")
+    family = written(
+        related.select("a").distinct().join(family, "a", "left").select(
+            F.col("a").alias("doc_id"), F.coalesce("component", "a").alias("family")
+        ),
+        "families",
+    )
+    drawn = family.withColumn("place", F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("doc_id"))))
+    drawn = drawn.where(F.col("place") <= FAMILY_SAMPLE)
+    sizes = drawn.groupBy("family").agg(F.max("place").alias("n"))
+    usual = (
+        drawn.join(sets, "doc_id")
+        .select("family", F.explode("shingles").alias("shingle"))
+        .groupBy("family", "shingle")
+        .agg(F.count(F.lit(1)).alias("holders"))
+        .join(sizes, "family")
+        .where("holders * 2 > n")
+        .groupBy("family")
+        .agg(F.collect_list("shingle").alias("usual"))
+    )
+    usual_ones = F.coalesce("usual", F.array().cast("array<long>"))
+    own = F.concat(F.array_except("shingles", usual_ones), F.array_except(usual_ones, "shingles"))
+    signed = sets.join(family, "doc_id").join(usual, "family", "left").select(
+        "doc_id", "family", F.size("shingles").alias("size"), F.sort_array(own).alias("own")
+    )
+    return written(signed.select("doc_id", "family", "size", F.size("own").alias("apart"), F.slice("own", 1, MARKS).alias("marks")), "apart")
+
+
+def _links_within_buckets(member: DataFrame, sets: DataFrame, compared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """The components ``found``, joined where members of a bucket are linked past its centres.
+
+    Each document is compared with one centre for each of its marks and with
+    the family's most usual member.  The order of centres is the same for all
+    marks, so documents with much in common share one.
+    """
+    component = F.coalesce("component", "doc_id").alias("component")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(*rows.columns, component)
+
+    apart = _set_apart(written(placed(member.select("bucket", "doc_id")), "placed"), sets)
+    turn = 0
+    while True:
+        turn += 1
+        rows = placed(apart)
+        who = F.struct("doc_id", "component", "size", "apart")
+        marked = rows.select("family", F.explode("marks").alias("mark"), "doc_id", "component", "size", "apart")
+        centres = marked.groupBy("family", "mark").agg(
+            F.min_by(who, F.xxhash64("doc_id", F.lit(turn))).alias("centre"),
+            F.min("component").alias("low"), F.max("component").alias("high"),
+        ).where("low < high").drop("low", "high")
+        usual = rows.groupBy("family").agg(F.min_by(who, F.struct("apart", "doc_id")).alias("centre"))
+        near = marked.join(centres, ["family", "mark"]).drop("mark").unionByName(
+            rows.drop("marks").join(usual, "family")
+        )
+        # What one has apart and the other hasn't is part of what a link leaves over.
+        most = (F.col("size") + F.col("centre.size")) * (100 - percent)
+        near = near.where("component != centre.component").where(
+            F.abs(F.col("apart") - F.col("centre.apart")) * (100 + percent) <= most
+        )
+        pairs = near.select(
+            F.greatest("doc_id", "centre.doc_id").alias("a"), F.least("doc_id", "centre.doc_id").alias("b")
+        ).distinct()
+        pairs = written(pairs.join(compared, ["a", "b"], "left_anti"), "candidates")
+        links = written(_confirmed(pairs, sets, percent), "links")
+        if links.isEmpty():
+            return found
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(links))
+        compared = compared.unionAll(pairs)
+
+
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 80, shingle_words: int = SHINGLE_WORDS, bands: int = BANDS
 ) -> DataFrame:
@@ -193,27 +282,7 @@ def near_duplicate_groups(
     links = written(_confirmed(pairs, sets, percent), "links")
     found = connected_components(links)
 
-    placed = written(
-        member.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-        ),
-        "placed",
-    )
-    drawn = placed.groupBy("bucket").agg(
-        F.min_by(F.struct("doc_id", "component"), F.xxhash64("bucket", "doc_id")).alias("centre"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-    ).where("low < high")
-    second = (
-        placed.join(drawn, "bucket")
-        .where("component != centre.component")
-        .select(F.greatest("doc_id", "centre.doc_id").alias("a"), F.least("doc_id", "centre.doc_id").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    more = _confirmed(second, sets, percent)
-    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more)
-    groups = connected_components(links).withColumnRenamed("node", "first_id")
+    groups = _links_within_buckets(member, sets, pairs, found, percent).withColumnRenamed("node", "first_id")
     component = F.coalesce("component", "first_id")
     return firsts.join(groups, "first_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
