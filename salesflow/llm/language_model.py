@@ -3,8 +3,11 @@
 Words are coded in bits: the commonest by their rank, all others by an escape
 and then by their spelling or, once seen, their count.  For each bit, one predictor per context (the last few
 symbols) gives the odds it has seen in the corpus.  Every context has counts of
-its own, in a table that grows with the corpus and is never held whole: texts
-are dealt into blocks, and each block asks the table for its own contexts.  A gate chosen by how
+its own, in a table that grows with the corpus and is never held whole.  A
+word's probability depends on the two words before it alone, so it is worked out
+where their counts are: blocks of texts send their distinct runs of three words
+there and get one number back for each.  Rare words are spelled once, however
+many texts hold them.  A gate chosen by how
 often each context was seen picks the weights that combine the predictions;
 the weights are learned online on documents whose bits the predictors haven't
 counted, and a last table refines the result by how such predictions turned
@@ -20,20 +23,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm.samples import fold
-from salesflow.llm.store import table, written
+from salesflow.llm.store import shuffles_dropped, table, written
 from salesflow.llm.words import _Tables, bounds, keys_between, mix, text_bytes, text_slices
 
 RANKED_WORDS = 65_533
 PREDICTORS = 3
-WORDS_BACK = (1, 2)
 LETTERS_BACK = (1, 2, 4)
 CODE_BITS = 19
 SPELL_FROM = 4096
 BLOCK_BYTES = 4 << 20
+SPLIT_TOKENS = 1 << 21
+WORDS_AT_ONCE = 1 << 20
 SCORED, COUNTED, TUNING = 0, 1, 2
 HELD_BACK = 16
 GATES = 128
@@ -43,6 +48,8 @@ STEP_SYMBOLS = 10_000
 SHARES = (0.001, 0.05, 0.2, 0.4, 0.6, 0.8, 0.95, 0.999)
 END = np.uint64(0)
 SPELLED = 1
+_CODE, _BEFORE, _LAST = np.uint64((1 << CODE_BITS) - 1), np.uint64(CODE_BITS), np.uint64(CODE_BITS + 16)
+BLOCK = "block long, doc_id array<long>, use array<long>, first array<long>, bytes array<long>, symbols binary, rare binary"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -91,17 +98,37 @@ def _sizes(code: np.ndarray) -> np.ndarray:
     return (code >> np.uint64(15) & np.uint64(15)).astype(np.int8) + np.int8(4)
 
 
-def _followed(symbol: np.ndarray, first: np.ndarray, lengths: tuple[int, ...], width: int, kind: int) -> list[np.ndarray]:
-    """For every length, each symbol's code below the last symbols of its sequence, whole and unhashed."""
-    place = np.arange(len(symbol)) - np.repeat(first[:-1], np.diff(first))
+def _symbols(code: np.ndarray) -> np.ndarray:
+    """The symbols of some codes."""
+    length = code >> np.uint64(15) & np.uint64(15)
+    return (np.uint64(1) << length | (code & np.uint64(0x7FFF)) >> (np.uint64(15) - length)).astype(np.int64)
+
+
+def _back(symbol: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
+    """The symbol ``order`` places before each one in its sequence, 0 where there is none."""
+    back = np.zeros(len(symbol), dtype=np.uint64)
+    back[order:] = symbol[:-order]
+    back[np.arange(len(symbol)) - np.repeat(first[:-1], np.diff(first)) < order] = 0
+    return back
+
+
+def _after_two(symbol: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each word's code below the word before it and the one before that, whole and unhashed."""
+    return _back(symbol, first, 1) << _LAST | _back(symbol, first, 2) << _BEFORE | _bits_of(symbol)
+
+
+def _after_one(keys: np.ndarray) -> np.ndarray:
+    """Keys of :func:`_after_two` with the last word alone as context."""
+    return keys >> _LAST << _BEFORE | keys & _CODE
+
+
+def _after_letters(symbol: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """For each of ``LETTERS_BACK``, every letter's code below the last letters of its word, whole and unhashed."""
     code, context, out = _bits_of(symbol), np.zeros(len(symbol), dtype=np.uint64), []
-    for order in range(1, max(lengths) + 1):
-        back = np.zeros(len(symbol), dtype=np.uint64)
-        back[order:] = symbol[:-order]
-        back[place < order] = 0
-        context |= back << np.uint64(width * (order - 1))
-        if order in lengths:
-            out.append(np.uint64(kind + len(out) << 60) | context << np.uint64(CODE_BITS) | code)
+    for order in range(1, max(LETTERS_BACK) + 1):
+        context |= _back(symbol, first, order) << np.uint64(9 * (order - 1))
+        if order in LETTERS_BACK:
+            out.append(np.uint64(len(out) << 60) | context << _BEFORE | code)
     return out
 
 
@@ -170,24 +197,17 @@ class Stream:
             yield at, bit, gate, [(p >> 2) * sign for p in packed]
 
 
-def _streams(texts: pa.Array, coder: Coder, learns: bool = False):
-    """Both symbol streams of some texts: their words, and the letters of each distinct rare word.
+def _letters(words: pa.Table) -> tuple[np.ndarray, np.ndarray, Stream]:
+    """The words' places in the order of their keys, where their letters begin, and these letters."""
+    order = np.argsort(words.column("key").to_numpy().view(np.uint64))
+    data, ends = text_bytes(words.column("word").combine_chunks().take(pa.array(order)))
+    letters, begins = _spellings(data, ends[:-1], ends[1:])
+    return order, begins, Stream(_bits_of(letters), _after_letters(letters, begins), GATES // 2)
 
-    Spelling is learned from all but the ``SPELL_FROM`` commonest words.
-    """
-    key, first, data, start, end = tokens(texts)
-    symbol, at = coder.find(key)
-    rare = np.flatnonzero((symbol == SPELLED) | (symbol >= SPELL_FROM) & (key != END) if learns else symbol == SPELLED)
-    _, one, which = np.unique(key[rare], return_index=True, return_inverse=True)
-    letters, begins = _spellings(data, start[rare[one]], end[rare[one]])
-    words = Stream(_bits_of(symbol), [symbol - 1, *_followed(symbol, first, WORDS_BACK, 16, 0)], 0)
-    spelled = Stream(_bits_of(letters), _followed(letters, begins, LETTERS_BACK, 9, len(WORDS_BACK)), GATES // 2)
-    return key, first, at, rare, which, symbol, words, begins, spelled
-
-
-def _distinct(words: Stream, letters: Stream) -> tuple[np.ndarray, np.ndarray]:
-    """All keys of both streams in ascending order, and how often each occurs."""
-    found = [np.unique(k, return_counts=True) for k in (*words.keys[1:], *letters.keys)]
+
+def _distinct(letters: Stream) -> tuple[np.ndarray, np.ndarray]:
+    """All keys in ascending order, and how often each occurs."""
+    found = [np.unique(k, return_counts=True) for k in letters.keys]
     return np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found])
 
 
@@ -244,19 +264,66 @@ def blended(mixed: np.ndarray, plain: np.ndarray, first: np.ndarray) -> np.ndarr
     return np.logaddexp.reduce(by_share, axis=0) - np.log(len(SHARES))
 
 
-def _ids(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+def token_counts(docs: DataFrame, parts: int) -> DataFrame:
+    """Every distinct token of all texts with its ``key`` and a spelling (``word``), ends included.
 
+    ``counted`` and ``tuning`` are its numbers in texts of either ``use``.
+    """
 
-def token_counts(docs: DataFrame) -> DataFrame:
-    """``key`` and ``n`` of every distinct token, ends included, over all texts."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(held: list[tuple]) -> pa.RecordBatch:
+        key, words, counted, tuning = _merged(*zip(*held, strict=True))
+        found = []
+        for p, at in _dealt(key, parts):
+            data, ends = text_bytes(words.take(pa.array(at)))
+            found.append((p, _packed(key[at]), _stored(data), *map(_stored, (np.diff(ends), counted[at], tuning[at]))))
+        columns = map(pa.array, zip(*found, strict=True))
+        return pa.RecordBatch.from_arrays(list(columns), names=["part", "keys", "words", "sizes", "counted", "tuning"])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in text_slices(batches, limit=8 << 20):
-            key, n = np.unique(tokens(batch.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+            key, first, data, start, end = tokens(batch.column("text"))
+            key, one, *counts = _by_use(key, first, batch.column("use").to_numpy())
+            size = (end - start)[one]
+            ends = np.concatenate(([0], np.cumsum(size)))
+            places = np.arange(ends[-1]) + np.repeat(start[one] - ends[:-1], size)
+            held.append((key, _binary(data[places], ends), *counts))
+            if sum(len(h[0]) for h in held) > WORDS_AT_ONCE:
+                yield dealt(held)
+                held = []
+        if held:
+            yield dealt(held)
+
+    def summed(rows: pa.Table) -> pa.Table:
+        sizes = [np.concatenate(([0], np.cumsum(_numbers(n)))) for n in rows.column("sizes")]
+        words = [_binary(_numbers(w, np.uint8), ends) for w, ends in zip(rows.column("words"), sizes, strict=True)]
+        counts = ([_numbers(n) for n in rows.column(c)] for c in ("counted", "tuning"))
+        key, words, *counts = _merged([_keys(k) for k in rows.column("keys")], words, *counts)
+        return pa.table([pa.array(key.view(np.int64)), words, *map(pa.array, counts)], names=["key", "word", "counted", "tuning"])
+
+    found = docs.select("text", "use").mapInArrow(
+        rows, "part long, keys binary, words binary, sizes binary, counted binary, tuning binary"
+    )
+    return found.groupBy("part").applyInArrow(summed, "key long, word binary, counted long, tuning long")
+
+
+def _merged(keys: list[np.ndarray], words: list[pa.Array], *counts: list[np.ndarray]) -> tuple:
+    """Distinct keys with one of their words and the sums of their counts."""
+    key, one, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    sums = (np.bincount(which, np.concatenate(n), len(key)).astype(np.int64) for n in counts)
+    return key, pa.concat_arrays(words).take(pa.array(one)), *sums
+
+
+def _by_use(key: np.ndarray, first: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys, a place of each, and its numbers in texts to count and to tune on."""
+    key, one, which = np.unique(key, return_index=True, return_inverse=True)
+    use = np.repeat(use, np.diff(first))
+    return key, one, *(np.bincount(which, use == u, len(key)).astype(np.int64) for u in (COUNTED, TUNING))
+
 
-    return _ids(docs).select("text").mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
 
 
 def _stored(numbers: np.ndarray) -> bytes:
@@ -297,13 +364,154 @@ def _summed(keys: list[np.ndarray], *counts: list[np.ndarray]) -> tuple[np.ndarr
     return key[starts], *(np.add.reduceat(np.concatenate(n)[order], starts) for n in counts)
 
 
-def _asked(blocks: DataFrame, coder, parts: int) -> DataFrame:
-    """What follows each context in every block of texts, with counts, dealt into parts by key."""
+def _block(number: int, doc_ids: pa.Array, use: np.ndarray, texts: pa.Array, coder: Coder) -> pa.RecordBatch:
+    """The symbols of some texts as one row, with the keys of words without a rank."""
+    key, first, *_ = tokens(texts)
+    symbol, _ = coder.find(key)
+    lists = doc_ids.to_pylist(), use.tolist(), first.tolist(), np.diff(text_bytes(texts)[1]).tolist()
+    packed = symbol.astype(np.uint16).view(np.uint8).reshape(-1, 2).T, key[symbol == SPELLED]
+    columns = [pa.array([number]), *(pa.array([v], pa.list_(pa.int64())) for v in lists), *(pa.array([_stored(v)]) for v in packed)]
+    return pa.RecordBatch.from_arrays(columns, names=["block", "doc_id", "use", "first", "bytes", "symbols", "rare"])
+
+
+def _words(blocks: pa.RecordBatch | pa.Table, row: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A block's symbols, and where its texts begin among them."""
+    halves = np.ascontiguousarray(_numbers(blocks.column("symbols")[row], np.uint8).reshape(2, -1).T)
+    return halves.view(np.uint16).ravel().astype(np.uint32), np.array(blocks.column("first")[row].as_py())
+
+
+def text_blocks(docs: DataFrame, coder, tuning_blocks: int) -> DataFrame:
+    """All texts in blocks, as they are read; those to tune on once more, in blocks with negative numbers."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in text_slices(batches, limit=BLOCK_BYTES):
+            yield _block(number, batch.column("doc_id"), batch.column("use").to_numpy(), batch.column("text"), coder.value)
+            number += 1
+
+    def dealt(rows: pa.Table) -> pa.Table:
+        number, again = rows.column("tuning_block")[0].as_py(), np.full(len(rows), SCORED)
+        block = _block(number, rows.column("doc_id"), again, rows.column("text").combine_chunks(), coder.value)
+        return pa.Table.from_batches([block])
+
+    number = (-1 - F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(tuning_blocks))).cast("long")
+    tuning = docs.where(F.col("use") == TUNING).withColumn("tuning_block", number)
+    return docs.mapInArrow(read, BLOCK).unionAll(tuning.groupBy("tuning_block").applyInArrow(dealt, BLOCK))
+
+
+def _homes(keys: np.ndarray, splits: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of the keys in each part: by last word, and for common ones by the word before it too."""
+    last = keys >> _LAST
+    return _dealt(last << np.uint64(16) | mix(keys >> _BEFORE & np.uint64(0xFFFF)) % splits[last.astype(np.int64)], parts)
+
+
+def _word_contexts(blocks: DataFrame, splits, parts: int) -> DataFrame:
+    """One row for each part of the word contexts: what follows them in every block, with counts.
+
+    A part has all that follows two words.  All that follows one word is in the
+    same part too, unless the word is so common that ``splits`` deals it to several.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                symbol, first = _words(batch, row)
+                use, own = np.array(batch.column("use")[row].as_py()), batch.column("block")[row].as_py()
+                keys, _, counted, tuning = _by_use(_after_two(symbol, first), first, use)
+                homes = _homes(keys, splits.value, parts)
+                found = [(p, own, _packed(keys[at]), _stored(counted[at]), _stored(tuning[at])) for p, at in homes]
+                columns = map(pa.array, zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays(list(columns), names=["part", "block", "keys", "counted", "tuning"])
+
+    asked = blocks.mapInArrow(rows, "part long, block long, keys binary, counted binary, tuning binary")
+    return asked.groupBy("part").agg(F.collect_list(F.struct("block", "keys", "counted", "tuning")).alias("asked"))
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For every part: its number, blocks, their keys, and all distinct keys with their counts of either use."""
+    for batch in batches:
+        for part, asked in zip(batch.column("part").to_pylist(), batch.column("asked"), strict=True):
+            rows = asked.values
+            keys = [_keys(k) for k in rows.field("keys")]
+            counts = ([_numbers(n) for n in rows.field(c)] for c in ("counted", "tuning"))
+            yield part, rows.field("block").to_pylist(), keys, *_summed(keys, *counts)
+
+
+def _shared_followers(contexts: DataFrame, splits) -> tuple[np.ndarray, ...]:
+    """Counts of what follows each word that is dealt to several parts, summed over them.
+
+    These are few words, with at most ``RANKED_WORDS`` and two followers each.
+    """
+    if splits.value.max() == 1:
+        return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, key, counted, tuning in _parts(batches):
+            at = np.flatnonzero(splits.value[(key >> _LAST).astype(np.int64)] > 1)
+            if len(at):
+                one, *counts = _summed([_after_one(key[at])], [counted[at]], [tuning[at]])
+                yield pa.RecordBatch.from_arrays([pa.array(one.view(np.int64)), *map(pa.array, counts)], names=["key", "counted", "tuning"])
+
+    found = contexts.mapInArrow(rows, "key long, counted long, tuning long").groupBy("key")
+    found = found.agg(F.sum("counted").alias("counted"), F.sum("tuning").alias("tuning")).orderBy("key").toArrow()
+    return found.column("key").to_numpy().view(np.uint64), *(found.column(c).to_numpy() for c in ("counted", "tuning"))
+
+
+def _followers_of_one(key: np.ndarray, n: np.ndarray, splits: np.ndarray, shared: tuple, held: bool) -> tuple[np.ndarray, np.ndarray]:
+    """What follows the last words of a part's keys in all texts, with counts (those to tune on if ``held``)."""
+    last = key >> _LAST
+    own = splits[last.astype(np.int64)] == 1
+    common = np.isin(shared[0] >> _BEFORE, last[~own])
+    more = shared[1][common] + shared[2][common] * held
+    return _summed([_after_one(key[own]), shared[0][common]], [n[own], more])
+
+
+def _tuning_odds(contexts: DataFrame, splits, shared) -> DataFrame:
+    """Odds of all keys in the tuning blocks, from the other texts learned from."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, blocks, keys, key, counted, _ in _parts(batches):
+            asked = [(block, own) for block, own in zip(blocks, keys, strict=True) if block < 0]
+            if not asked:
+                continue
+            one, n = _followers_of_one(key, counted, splits.value, shared.value, False)
+            wanted = np.unique(np.concatenate([own for _, own in asked]))
+            odds = _odds(one, n, np.searchsorted(one, _after_one(wanted))), _odds(key, counted, np.searchsorted(key, wanted))
+            odds = np.concatenate(odds)
+            for block, own in asked:
+                row = [block], [_packed(own)], [_stored(odds[:, np.searchsorted(wanted, own)])]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, row)), names=["block", "keys", "odds"])
+
+    return contexts.mapInArrow(rows, "block long, keys binary, odds binary")
+
+
+def _word_probabilities(contexts: DataFrame, splits, shared, plain, model) -> DataFrame:
+    """Natural logarithm of the probability of every block's words after the two before them.
+
+    In 32 bits each, as these are most of what goes back to the blocks.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, blocks, keys, key, counted, tuning in _parts(batches):
+            n, code = counted + tuning, key & _CODE
+            one, after_one = _followers_of_one(key, n, splits.value, shared.value, True)
+            places = [_symbols(code) - 1, np.searchsorted(one, _after_one(key)), np.arange(len(key))]
+            words = Stream(code, places, 0, [plain.value, _odds(one, after_one), _odds(key, n)])
+            found = model.value.log_probability(words).astype(np.float32)
+            for block, own in zip(blocks, keys, strict=True):
+                if block >= 0:
+                    row = [block], [part], [_stored(found[np.searchsorted(key, own)])]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, row)), names=["block", "part", "found"])
+
+    return contexts.mapInArrow(rows, "block long, part long, found binary")
+
+
+def _asked(blocks: DataFrame, parts: int) -> DataFrame:
+    """What follows each run of letters in every block of words, with counts, dealt into parts by key."""
 
     def asked(block: pa.Table) -> pa.Table:
         use, own = block.column("use")[0].as_py(), block.column("block")[0].as_py()
-        *_, words, _, letters = _streams(block.column("text").combine_chunks(), coder.value, learns=use != SCORED)
-        keys, n = _distinct(words, letters)
+        keys, n = _distinct(_letters(block)[-1])
         rows = [(p, use, own, _packed(keys[at]), _stored(n[at])) for p, at in _dealt(keys, parts)]
         return pa.table(list(map(pa.array, zip(*rows, strict=True))), names=["part", "use", "block", "keys", "n"])
 
@@ -332,9 +540,9 @@ def _context_counts(asked: DataFrame, parts: int) -> DataFrame:
 
 
 def _answers(asked: DataFrame, counts: DataFrame, tuning: bool) -> DataFrame:
-    """The odds of all keys that each block asked for, from all texts learned from.
+    """The odds of all keys in the blocks to score, from all words learned from.
 
-    With ``tuning``, those of the tuning blocks alone, from the other texts.
+    With ``tuning``, those of the tuning blocks, from the other words.
     """
 
     def of_contexts(rows: pa.Table) -> pa.Table:
@@ -362,40 +570,52 @@ def _answers(asked: DataFrame, counts: DataFrame, tuning: bool) -> DataFrame:
         return asked.select(["use", "block", "part"]).append_column("odds", pa.array(own, pa.binary()))
 
     known = counts.groupBy("home").applyInArrow(of_contexts, "part long, keys binary, odds binary")
-    asked = asked.where(F.col("use") == TUNING) if tuning else asked
+    asked = asked.where(F.col("use") == (TUNING if tuning else SCORED))
     asked = asked.select("part", "use", "block", "keys").groupBy("part")
     return asked.cogroup(known.groupBy("part")).applyInArrow(of_blocks, "use long, block long, part long, odds binary")
 
 
-def _with_odds(blocks: DataFrame, answers: DataFrame, coder, plain, parts: int, found, schema: str) -> DataFrame:
-    """``found`` of every block's texts and streams, whose keys have become places in their odds."""
+def _with_odds(blocks: DataFrame, answers: DataFrame, parts: int, found, schema: str) -> DataFrame:
+    """``found`` of every block's words and letters, whose keys have become places in their odds."""
 
     def of_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, learns = block.column("text").combine_chunks(), block.column("use")[0].as_py() != SCORED
-        streams = _streams(texts, coder.value, learns)
-        words, letters = streams[-3], streams[-1]
-        keys, _ = _distinct(words, letters)
+        order, begins, letters = _letters(block)
+        keys, _ = _distinct(letters)
         odds, own = np.zeros((CODE_BITS, len(keys)), dtype=np.int16), dict(_dealt(keys, parts))
         for part, packed in zip(answers.column("part").to_pylist(), answers.column("odds"), strict=True):
             odds[:, own[part]] = _numbers(packed, np.int16).reshape(CODE_BITS, -1)
-        words.keys[1:] = [np.searchsorted(keys, k) for k in words.keys[1:]]
         letters.keys = [np.searchsorted(keys, k) for k in letters.keys]
-        words.odds, letters.odds = [plain.value, odds, odds], [odds] * PREDICTORS
-        return found(block, texts, streams)
+        letters.odds = [odds] * PREDICTORS
+        return found(letters, block.take(pa.array(order)), begins)
 
     return blocks.groupBy("use", "block").cogroup(answers.groupBy("use", "block")).applyInArrow(of_block, schema)
 
 
+def _words_with_odds(blocks: DataFrame, plain, found, schema: str) -> DataFrame:
+    """``found`` of the words of every tuning block, which has its odds in ``answers``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, answers in enumerate(batch.column("answers")):
+                symbol, first = _words(batch, row)
+                keys = np.concatenate([_keys(k) for k in answers.values.field("keys")])
+                odds = [_numbers(o, np.int16).reshape(2 * CODE_BITS, -1) for o in answers.values.field("odds")]
+                odds, order = np.concatenate(odds, axis=1), np.argsort(keys)
+                at = order[np.searchsorted(keys[order], _after_two(symbol, first))]
+                odds = [plain.value, odds[:CODE_BITS], odds[CODE_BITS:]]
+                yield from found(Stream(_bits_of(symbol), [symbol - 1, at, at], 0, odds)).to_batches()
+
+    return blocks.mapInArrow(rows, schema)
+
+
 def _tuned(context, with_odds) -> Mixer:
     """Learns the weights online in every block and averages them, then the refining table."""
 
-    def learned(_, texts: pa.Array, streams: tuple) -> pa.Table:
-        own, squares, n = Mixer.untuned(), np.full((GATES, PREDICTORS + 1), 1e-4), 0
-        for stream in (streams[-3], streams[-1]):
-            for at in range(0, len(stream.code), STEP_SYMBOLS):
-                own.learn(stream, slice(at, at + STEP_SYMBOLS), squares)
-            n += len(stream.code)
-        return pa.table({"n": [n], "weights": [own.weights.astype(np.float32).tobytes()]})
+    def learned(stream: Stream, *_) -> pa.Table:
+        own, squares = Mixer.untuned(), np.full((GATES, PREDICTORS + 1), 1e-4)
+        for at in range(0, len(stream.code), STEP_SYMBOLS):
+            own.learn(stream, slice(at, at + STEP_SYMBOLS), squares)
+        return pa.table({"n": [len(stream.code)], "weights": [own.weights.astype(np.float32).tobytes()]})
 
     rows = with_odds(learned, "n long, weights binary").collect()
     if not rows:
@@ -404,11 +624,10 @@ def _tuned(context, with_odds) -> Mixer:
     mixer = Mixer(weights.reshape(GATES, PREDICTORS + 1).astype(np.float32))
     mixing = context.broadcast(mixer)
 
-    def outcomes(_, texts: pa.Array, streams: tuple) -> pa.Table:
+    def outcomes(stream: Stream, *_) -> pa.Table:
         own, counts = mixing.value, np.zeros(GATES * BINS * 2, dtype=np.int64)
-        for stream in (streams[-3], streams[-1]):
-            for _, bit, gate, x in stream.bits():
-                counts += np.bincount(own.cell(gate, own.mixed(gate, x)) * 2 + bit, minlength=len(counts))
+        for _, bit, gate, x in stream.bits():
+            counts += np.bincount(own.cell(gate, own.mixed(gate, x)) * 2 + bit, minlength=len(counts))
         return pa.table({"counts": [counts.tobytes()]})
 
     rows = with_odds(outcomes, "counts binary").collect()
@@ -418,6 +637,42 @@ def _tuned(context, with_odds) -> Mixer:
     return mixer
 
 
+def _spelled_words(counts: DataFrame, coder) -> DataFrame:
+    """``key``, ``n`` and the spelling's log10 probability (``spelled``) of all words without a rank.
+
+    Spelling is learned from all words but the ``SPELL_FROM`` commonest, each
+    taken once among the texts to count and once among those to tune on.
+    """
+    context = counts.sparkSession.sparkContext
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.column("key").to_numpy().view(np.uint64)
+            symbol, _ = coder.value.find(key)
+            rare = (symbol == SPELLED) | (symbol >= SPELL_FROM) & (key != END)
+            chosen = [symbol == SPELLED, *(rare & (batch.column(c).to_numpy() > 0) for c in ("counted", "tuning"))]
+            for use, at in zip((SCORED, COUNTED, TUNING), chosen, strict=True):
+                own = batch.filter(pa.array(at))
+                yield own.append_column("use", pa.array(np.full(len(own), use)))
+
+    size = counts.agg(F.sum(F.octet_length("word"))).first()[0] or 0
+    parts = size // BLOCK_BYTES + 1
+    words = counts.mapInArrow(uses, "key long, word binary, counted long, tuning long, use long")
+    blocks = words.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("long"))
+    asked = written(_asked(blocks, parts), "letters")
+    seen = written(_context_counts(asked, parts), "letter-counts")
+    tuning, held = written(_answers(asked, seen, True), "letter-odds"), blocks.where(F.col("use") == TUNING)
+    model = context.broadcast(_tuned(context, lambda found, schema: _with_odds(held, tuning, parts, found, schema)))
+
+    def spelled(letters: Stream, words: pa.Table, begins: np.ndarray) -> pa.Table:
+        found = np.add.reduceat(model.value.log_probability(letters), begins[:-1]) / np.log(10)
+        n = words.column("counted").to_numpy() + words.column("tuning").to_numpy()
+        return pa.table([words.column("key"), pa.array(n), pa.array(found)], names=["key", "n", "spelled"])
+
+    wanted = blocks.where(F.col("use") == SCORED)
+    return _with_odds(wanted, _answers(asked, seen, False), parts, spelled, "key long, n long, spelled double")
+
+
 def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
     """Probabilities of every whole text, learned from the documents where ``learns``.
 
@@ -431,85 +686,74 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
     tell how likely a new word is.
     """
     context = docs.sparkSession.sparkContext
-    counts = written(token_counts(docs.where(learns)), "token-counts")
-    total, kinds, single = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
-    top = counts.where("n > 1").orderBy(F.desc("n"), "key").limit(RANKED_WORDS).toArrow()
+    tunes = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) == 0
+    use = F.when(learns & tunes, TUNING).when(learns, COUNTED).otherwise(SCORED).cast("long")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), use.alias("use"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // BLOCK_BYTES + 1
+    counts = written(token_counts(docs, parts // 8 + 1), "token-counts")
+    learned = counts.select("key", (F.col("counted") + F.col("tuning")).alias("n")).where("n > 0")
+    total, kinds, single = learned.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1)).first()
+    top = learned.where("n > 1").orderBy(F.desc("n"), "key").limit(RANKED_WORDS).toArrow()
     keys, n = top.column("key").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(keys)
     coder = context.broadcast(Coder(keys[order], n[order]))
     rest = total - int(n.sum())
     by_rank = np.concatenate(([rest], -np.sort(-n)))
+    ranks = context.broadcast(by_rank)
     plain_odds = context.broadcast(_odds(_bits_of(np.arange(1, len(by_rank) + 1)), by_rank))
-    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    parts = size // BLOCK_BYTES + 1
-    tunes = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) == 0
-    use = F.when(learns & tunes, TUNING).when(learns, COUNTED).otherwise(SCORED).cast("long")
-    block = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.when(use == TUNING, parts // HELD_BACK + 1).otherwise(parts))
-    blocks = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-        use.alias("use"), block.cast("long").alias("block"),
-    )
-    asked = written(_asked(blocks, coder, parts), "contexts")
-    seen = written(_context_counts(asked, parts), "context-counts")
-    tuning = written(_answers(asked, seen, True), "tuning-odds")
-    held = blocks.where(F.col("use") == TUNING)
-    mixer = _tuned(context, lambda found, schema: _with_odds(held, tuning, coder, plain_odds, parts, found, schema))
-    model = context.broadcast(mixer)
+    # Nothing stands before a text's first word, as often as there are ends.
+    before = np.concatenate(([n[keys == END].sum()], by_rank))
+    splits = context.broadcast((before // SPLIT_TOKENS + 1).astype(np.uint64))
+    blocks = written(text_blocks(docs, coder, parts // HELD_BACK + 1), "text-blocks")
+    contexts = written(_word_contexts(blocks, splits, parts), "word-contexts")
+    shared = context.broadcast(_shared_followers(contexts, splits))
+    answers = _tuning_odds(contexts, splits, shared).groupBy("block").agg(F.collect_list(F.struct("keys", "odds")).alias("answers"))
+    tuning = written(blocks.where("block < 0").join(answers, "block"), "tuning-odds")
+    mixer = _tuned(context, lambda found, schema: _words_with_odds(tuning, plain_odds, found, schema))
+    found = _word_probabilities(contexts, splits, shared, plain_odds, context.broadcast(mixer))
     least = float(np.log10(total + kinds + 1))
     rest += 1
     unranked, new = rest / (total + 1), (single + 1) / (rest + 1)
 
-    def scored(block: pa.Table, texts: pa.Array, streams: tuple) -> pa.Table:
-        own = coder.value
-        key, first, at, past, which, symbol, words, begins, letters = streams
-        natural, plain = model.value.log_probability(words), np.full(len(key), np.log(unranked))
-        if len(own.counts):
-            plain += np.where(symbol == SPELLED, 0, np.log(own.counts[at] / (total + 1)) - np.log(unranked))
-        spelled = np.zeros(0)
-        if len(past):
-            spelled = np.add.reduceat(model.value.log_probability(letters), begins[:-1])[which] / np.log(10)
-        unknown = symbol[past] == SPELLED
-        rare, spelled = past[unknown], spelled[unknown]
-        base = np.full(len(key), -least)
-        ranked = np.ones(len(key), dtype=bool)
-        ranked[rare] = False
-        if len(own.counts):
-            base[ranked] += np.log10(own.counts[at[ranked]] + 1)
-        score = blended(natural, plain, first) / np.log(10)
-        owner = np.repeat(np.arange(len(texts)), np.diff(first))
-        ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(texts))))).astype(np.int32)
+    def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
+        symbol, first = _words(block)
+        keys, which = np.unique(_after_two(symbol, first), return_inverse=True)
+        natural, homes = np.zeros(len(keys)), dict(_homes(keys, splits.value, parts))
+        for part, values in zip(answers.column("part").to_pylist(), answers.column("found"), strict=True):
+            natural[homes[part]] = _numbers(values, np.float32)
+        ranked = symbol != SPELLED
+        rare = np.flatnonzero(~ranked)
+        n = ranks.value[symbol - 1]
+        plain = np.where(ranked, np.log(np.maximum(n, 1) / (total + 1)), np.log(unranked))
+        base = np.where(ranked, np.log10(n + 1), 0) - least
+        score = blended(natural[which], plain, first) / np.log(10)
+        owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(first) - 1)))).astype(np.int32)
         return pa.table(
             [
-                block.column("doc_id"), pa.array(np.diff(first)),
+                pa.array(block.column("doc_id")[0].as_py(), pa.int64()), pa.array(np.diff(first)),
                 pa.array(np.add.reduceat(ranked.astype(np.int64), first[:-1])),
                 pa.array(np.add.reduceat(base, first[:-1])), pa.array(score),
-                pa.array(np.diff(text_bytes(texts)[1])),
-                pa.ListArray.from_arrays(ends, pa.array(key[rare].view(np.int64))),
-                pa.ListArray.from_arrays(ends, pa.array(spelled)),
+                pa.array(block.column("bytes")[0].as_py(), pa.int64()),
+                pa.ListArray.from_arrays(ends, pa.array(_numbers(block.column("rare")[0]))),
             ],
-            names=["doc_id", "n_tokens", "ranked", "base", "coded", "bytes", "rare", "spelled"],
+            names=["doc_id", "n_tokens", "ranked", "base", "coded", "bytes", "rare"],
         )
 
-    rows = written(
-        _with_odds(
-            blocks, _answers(asked, seen, False), coder, plain_odds, parts, scored,
-            "doc_id long, n_tokens long, ranked long, base double, coded double, bytes long, rare array<long>, "
-            "spelled array<double>",
-        ),
-        "text-scores",
-    )
-    seen_again = F.pow(F.lit(10.0), "spelled") * new + F.col("n") * ((1 - new) / rest)
+    schema = "doc_id long, n_tokens long, ranked long, base double, coded double, bytes long, rare array<long>"
+    texts = blocks.where("block >= 0").groupBy("block").cogroup(found.groupBy("block"))
+    rows = written(texts.applyInArrow(scored, schema), "text-scores")
+    seen_again = F.pow(F.lit(10.0), "spelled") * new + F.nullif("n", F.lit(0)) * ((1 - new) / rest)
     rare = (
-        rows.select("doc_id", F.explode(F.arrays_zip("rare", "spelled")).alias("word"))
-        .groupBy("doc_id", F.col("word.rare").alias("key"))
-        .agg(F.count(F.lit(1)).alias("times"), F.first("word.spelled").alias("spelled"))
-        .join(counts, "key", "left")
+        rows.select("doc_id", F.explode("rare").alias("key"))
+        .join(_spelled_words(counts, coder), "key")
         .withColumn("word", F.coalesce(F.log10(seen_again), F.col("spelled") + float(np.log10(new))))
         .groupBy("doc_id")
         .agg(
-            F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-            F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("counted"),
-            F.sum(F.col("times") * F.col("word")).alias("words"),
+            F.count_if(F.col("n") > 0).alias("known"),
+            F.sum(F.log10(F.col("n") + 1)).alias("counted"),
+            F.sum("word").alias("words"),
         )
     )
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
@@ -527,5 +771,6 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Probabilities of all ``documents``, learned from six sevenths of them."""
     held_out = fold("doc_id", 7) == 2
-    scores = text_scores(table(spark, folder, "documents"), ~held_out)
+    with shuffles_dropped(spark):
+        scores = text_scores(table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

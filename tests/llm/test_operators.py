@@ -206,3 +206,14 @@ def test_every_text_learned_from_is_likelier_than_new_ones(spark):
     docs = documents(spark, [shuffled(i, 300) for i in range(620)])
     got = language_model.text_scores(docs, F.col("doc_id") < 600).select("doc_id", "score").collect()
     assert min(r.score for r in got if r.doc_id < 600) > max(r.score for r in got if r.doc_id >= 600)
+
+
+def test_contexts_of_common_words_may_lie_in_several_parts(spark, monkeypatch):
+    docs = documents(spark, [shuffled(i % 50, 300) for i in range(100)])
+    scores = lambda: [r.score for r in language_model.text_scores(docs, F.col("doc_id") < 80).orderBy("doc_id").collect()]
+    monkeypatch.setattr(language_model, "SPLIT_TOKENS", 5)
+    monkeypatch.setattr(language_model, "HELD_BACK", 1 << 40)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
+    split = scores()
+    monkeypatch.setattr(language_model, "SPLIT_TOKENS", 1 << 21)
+    assert np.allclose(split, scores(), rtol=1e-6)
