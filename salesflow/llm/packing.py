@@ -78,20 +78,22 @@ def _tokens_per_row(tokens: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, n
     return pair // rows, pair % rows, count
 
 
-def token_frequencies(remainders: DataFrame, vocabulary: int, kind: str) -> np.ndarray:
-    """For every token, the number of remainders that hold it."""
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequencies(vocabulary: int, kind: str):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(vocabulary, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                held += np.bincount(_tokens_per_row(*_documents(batch, kind))[0], minlength=vocabulary)
+        for batch in text_slices(batches, "ids"):
+            held += np.bincount(_tokens_per_row(*_documents(batch, kind))[0], minlength=vocabulary)
         at = np.flatnonzero(held)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(held[at])], names=["token", "n"])
 
-    counts = remainders.select("ids").mapInArrow(partial, "token long, n long").groupBy("token").agg(F.sum("n"))
+    return rows
+
+
+def token_frequencies(remainders: DataFrame, vocabulary: int, kind: str) -> np.ndarray:
+    """For every token, the number of remainders that hold it."""
+    counts = remainders.select("ids").mapInArrow(_frequencies(vocabulary, kind), "token long, n long")
     total = np.zeros(vocabulary, np.int64)
-    for token, n in counts.collect():
+    for token, n in counts.groupBy("token").agg(F.sum("n")).collect():
         total[token] = n
     return total
 
@@ -219,11 +221,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, window
     shared_place, shared_weight = spark.sparkContext.broadcast(place), spark.sparkContext.broadcast(weight)
 
     def with_topic(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                tokens, ends = _documents(batch, kind)
-                topic = pa.array(np.minimum.reduceat(shared_place.value[tokens], ends[:-1]))
-                yield pa.RecordBatch.from_arrays([*batch.columns, topic], names=[*batch.schema.names, "topic"])
+        for batch in text_slices(batches, "ids"):
+            tokens, ends = _documents(batch, kind)
+            topic = pa.array(np.minimum.reduceat(shared_place.value[tokens], ends[:-1]))
+            yield pa.RecordBatch.from_arrays([*batch.columns, topic], names=[*batch.schema.names, "topic"])
 
     order = ["topic", "doc_id", "start"]
     related = remainders.mapInArrow(with_topic, "doc_id long, start long, ids binary, doc_tokens long, topic long")
@@ -234,7 +235,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, window
 
 def _four_bytes(pieces: DataFrame, kind: str) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "ids"):
             ids = pa.array([np.frombuffer(b.as_buffer(), kind).astype("<u4").tobytes() for b in batch.column("ids")], pa.binary())
             yield batch.set_column(2, "ids", ids)
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from salesflow.llm import packing
 from salesflow.llm.packing import pack_documents
 from rows import documents, odd_texts, prose
 
@@ -55,3 +58,12 @@ def test_documents_on_one_topic_share_windows(spark):
 
 def test_no_documents_give_no_sequences(spark):
     assert pack_documents(documents(spark, ["x"]).where("doc_id < 0"), TOKENIZER).count() == 0
+
+
+def test_counting_tokens_takes_bounded_memory():
+    ids = pa.array([np.full(2000, i % 900, "<u2").tobytes() for i in range(4000)], pa.binary())
+    tracemalloc.start()
+    (counts,) = packing._frequencies(1000, "<u2")(iter([pa.RecordBatch.from_arrays([ids], names=["ids"])]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(counts.column("n").to_pylist()) == 4000 and peak < 100 << 20
