@@ -39,6 +39,8 @@ SPELL_FROM = 4096
 BLOCK_BYTES = 4 << 20
 SPLIT_TOKENS = 1 << 21
 WORDS_AT_ONCE = 1 << 20
+SYMBOLS_AT_ONCE = 1 << 16
+LETTERS_AT_ONCE = 1 << 19
 SCORED, COUNTED, TUNING = 0, 1, 2
 HELD_BACK = 16
 GATES = 128
@@ -154,6 +156,18 @@ def _odds(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray | slice = sli
     return out
 
 
+def _by_context(keys: np.ndarray) -> Iterator[slice]:
+    """Slices of ascending keys that hold whole contexts: about ``SYMBOLS_AT_ONCE`` keys, or one context."""
+    at = 0
+    while at < len(keys):
+        to = min(at + SYMBOLS_AT_ONCE, len(keys))
+        if to < len(keys):
+            to = int(np.searchsorted(keys, keys[to] & ~_CODE))
+            to = to if to > at else int(np.searchsorted(keys, keys[at] | _CODE, side="right"))
+        yield slice(at, to)
+        at = to
+
+
 @dataclass
 class Coder:
     """Ranks of the commonest words and their counts in the corpus."""
@@ -182,7 +196,11 @@ class Stream:
     gates: int
     odds: list[np.ndarray] | None = None
 
-    def bits(self, part: slice = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
+    def slices(self, size: int = SYMBOLS_AT_ONCE) -> Iterator[slice]:
+        """All symbols, ``size`` at a time, so that what is worked out for their bits stays small."""
+        return (slice(at, at + size) for at in range(0, len(self.code), size))
+
+    def bits(self, part: slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
         """For every bit place: the symbols that have it, the bit, the gate and each predictor's odds of a 1."""
         code, keys = self.code[part], [k[part] for k in self.keys]
         size = _sizes(code)
@@ -197,18 +215,20 @@ class Stream:
             yield at, bit, gate, [(p >> 2) * sign for p in packed]
 
 
-def _letters(words: pa.Table) -> tuple[np.ndarray, np.ndarray, Stream]:
-    """The words' places in the order of their keys, where their letters begin, and these letters."""
+def _letters(words: pa.Table, limit: int = LETTERS_AT_ONCE) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Stream]]:
+    """The words in the order of their keys, in slices of about ``limit`` bytes, with
+    where the words of each slice begin among its letters, and these letters."""
     order = np.argsort(words.column("key").to_numpy().view(np.uint64))
-    data, ends = text_bytes(words.column("word").combine_chunks().take(pa.array(order)))
-    letters, begins = _spellings(data, ends[:-1], ends[1:])
-    return order, begins, Stream(_bits_of(letters), _after_letters(letters, begins), GATES // 2)
+    for part in text_slices(iter(words.take(pa.array(order)).combine_chunks().to_batches()), "word", limit):
+        data, ends = text_bytes(part.column("word"))
+        letters, begins = _spellings(data, ends[:-1], ends[1:])
+        yield part, begins, Stream(_bits_of(letters), _after_letters(letters, begins), GATES // 2)
 
 
-def _distinct(letters: Stream) -> tuple[np.ndarray, np.ndarray]:
-    """All keys in ascending order, and how often each occurs."""
-    found = [np.unique(k, return_counts=True) for k in letters.keys]
-    return np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found])
+def _distinct(words: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of the words' letters in ascending order, and how often each occurs."""
+    found = [np.unique(k, return_counts=True) for *_, letters in _letters(words) for k in letters.keys]
+    return _summed([k for k, _ in found], [n for _, n in found])
 
 
 @dataclass
@@ -237,11 +257,12 @@ class Mixer:
     def log_probability(self, stream: Stream) -> np.ndarray:
         """Natural logarithm of each symbol's probability."""
         total = np.zeros(len(stream.code))
-        for at, bit, gate, x in stream.bits():
-            z = self.mixed(gate, x)
-            if self.refined is not None:
-                z = (z + self.refined[self.cell(gate, z)]) / 2
-            total[at] -= np.log1p(np.exp(np.where(bit == 1, -z, z)))
+        for part in stream.slices():
+            for at, bit, gate, x in stream.bits(part):
+                z = self.mixed(gate, x)
+                if self.refined is not None:
+                    z = (z + self.refined[self.cell(gate, z)]) / 2
+                total[part][at] -= np.log1p(np.exp(np.where(bit == 1, -z, z)))
         return total
 
     def learn(self, stream: Stream, part: slice, squares: np.ndarray, rate: float = RATE) -> None:
@@ -493,11 +514,13 @@ def _word_probabilities(contexts: DataFrame, splits, shared, plain, model) -> Da
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, blocks, keys, key, counted, tuning in _parts(batches):
-            n, code = counted + tuning, key & _CODE
+            n, found = counted + tuning, np.empty(len(key), dtype=np.float32)
             one, after_one = _followers_of_one(key, n, splits.value, shared.value, True)
-            places = [_symbols(code) - 1, np.searchsorted(one, _after_one(key)), np.arange(len(key))]
-            words = Stream(code, places, 0, [plain.value, _odds(one, after_one), _odds(key, n)])
-            found = model.value.log_probability(words).astype(np.float32)
+            odds = _odds(one, after_one)
+            for at in _by_context(key):
+                code = key[at] & _CODE
+                places = [_symbols(code) - 1, np.searchsorted(one, _after_one(key[at])), np.arange(len(code))]
+                found[at] = model.value.log_probability(Stream(code, places, 0, [plain.value, odds, _odds(key[at], n[at])]))
             for block, own in zip(blocks, keys, strict=True):
                 if block >= 0:
                     row = [block], [part], [_stored(found[np.searchsorted(key, own)])]
@@ -511,7 +534,7 @@ def _asked(blocks: DataFrame, parts: int) -> DataFrame:
 
     def asked(block: pa.Table) -> pa.Table:
         use, own = block.column("use")[0].as_py(), block.column("block")[0].as_py()
-        keys, n = _distinct(_letters(block)[-1])
+        keys, n = _distinct(block)
         rows = [(p, use, own, _packed(keys[at]), _stored(n[at])) for p, at in _dealt(keys, parts)]
         return pa.table(list(map(pa.array, zip(*rows, strict=True))), names=["part", "use", "block", "keys", "n"])
 
@@ -575,18 +598,25 @@ def _answers(asked: DataFrame, counts: DataFrame, tuning: bool) -> DataFrame:
     return asked.cogroup(known.groupBy("part")).applyInArrow(of_blocks, "use long, block long, part long, odds binary")
 
 
-def _with_odds(blocks: DataFrame, answers: DataFrame, parts: int, found, schema: str) -> DataFrame:
-    """``found`` of every block's words and letters, whose keys have become places in their odds."""
+def _with_odds(
+    blocks: DataFrame, answers: DataFrame, parts: int, found, schema: str, limit: int = LETTERS_AT_ONCE
+) -> DataFrame:
+    """``found`` of every block's words and letters, whose keys have become places in their odds.
+
+    It gets about ``limit`` bytes of words at a time.
+    """
 
     def of_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        order, begins, letters = _letters(block)
-        keys, _ = _distinct(letters)
+        keys, _ = _distinct(block)
         odds, own = np.zeros((CODE_BITS, len(keys)), dtype=np.int16), dict(_dealt(keys, parts))
         for part, packed in zip(answers.column("part").to_pylist(), answers.column("odds"), strict=True):
             odds[:, own[part]] = _numbers(packed, np.int16).reshape(CODE_BITS, -1)
-        letters.keys = [np.searchsorted(keys, k) for k in letters.keys]
-        letters.odds = [odds] * PREDICTORS
-        return found(letters, block.take(pa.array(order)), begins)
+        tables = []
+        for words, begins, letters in _letters(block, limit):
+            letters.keys = [np.searchsorted(keys, k) for k in letters.keys]
+            letters.odds = [odds] * PREDICTORS
+            tables.append(found(letters, words, begins))
+        return pa.concat_tables(tables)
 
     return blocks.groupBy("use", "block").cogroup(answers.groupBy("use", "block")).applyInArrow(of_block, schema)
 
@@ -613,8 +643,8 @@ def _tuned(context, with_odds) -> Mixer:
 
     def learned(stream: Stream, *_) -> pa.Table:
         own, squares = Mixer.untuned(), np.full((GATES, PREDICTORS + 1), 1e-4)
-        for at in range(0, len(stream.code), STEP_SYMBOLS):
-            own.learn(stream, slice(at, at + STEP_SYMBOLS), squares)
+        for part in stream.slices(STEP_SYMBOLS):
+            own.learn(stream, part, squares)
         return pa.table({"n": [len(stream.code)], "weights": [own.weights.astype(np.float32).tobytes()]})
 
     rows = with_odds(learned, "n long, weights binary").collect()
@@ -626,8 +656,9 @@ def _tuned(context, with_odds) -> Mixer:
 
     def outcomes(stream: Stream, *_) -> pa.Table:
         own, counts = mixing.value, np.zeros(GATES * BINS * 2, dtype=np.int64)
-        for _, bit, gate, x in stream.bits():
-            counts += np.bincount(own.cell(gate, own.mixed(gate, x)) * 2 + bit, minlength=len(counts))
+        for part in stream.slices():
+            for _, bit, gate, x in stream.bits(part):
+                counts += np.bincount(own.cell(gate, own.mixed(gate, x)) * 2 + bit, minlength=len(counts))
         return pa.table({"counts": [counts.tobytes()]})
 
     rows = with_odds(outcomes, "counts binary").collect()
@@ -662,9 +693,11 @@ def _spelled_words(counts: DataFrame, coder) -> DataFrame:
     asked = written(_asked(blocks, parts), "letters")
     seen = written(_context_counts(asked, parts), "letter-counts")
     tuning, held = written(_answers(asked, seen, True), "letter-odds"), blocks.where(F.col("use") == TUNING)
-    model = context.broadcast(_tuned(context, lambda found, schema: _with_odds(held, tuning, parts, found, schema)))
+    # Weights are learned in steps through a whole block, which has but the words of few texts.
+    learns = lambda found, schema: _with_odds(held, tuning, parts, found, schema, limit=1 << 31)
+    model = context.broadcast(_tuned(context, learns))
 
-    def spelled(letters: Stream, words: pa.Table, begins: np.ndarray) -> pa.Table:
+    def spelled(letters: Stream, words: pa.RecordBatch, begins: np.ndarray) -> pa.Table:
         found = np.add.reduceat(model.value.log_probability(letters), begins[:-1]) / np.log(10)
         n = words.column("counted").to_numpy() + words.column("tuning").to_numpy()
         return pa.table([words.column("key"), pa.array(n), pa.array(found)], names=["key", "n", "spelled"])

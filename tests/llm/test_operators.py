@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -217,3 +218,40 @@ def test_contexts_of_common_words_may_lie_in_several_parts(spark, monkeypatch):
     split = scores()
     monkeypatch.setattr(language_model, "SPLIT_TOKENS", 1 << 21)
     assert np.allclose(split, scores(), rtol=1e-6)
+
+
+def _peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_word_probabilities_need_little_memory_beside_their_result():
+    n = 1 << 20
+    code = language_model._bits_of(np.arange(n) % 60_000 + 1)
+    odds, places = np.zeros((language_model.CODE_BITS, 1), dtype=np.int16), np.zeros(n, dtype=np.int64)
+    words = language_model.Stream(code, [places] * 3, 0, [odds] * 3)
+    assert _peak_bytes(lambda: language_model.Mixer.untuned().log_probability(words)) < 8 * n + (16 << 20)
+
+
+def test_letters_are_counted_in_slices_with_the_same_sums():
+    spelled = [f"word{i:x}" for i in range(150_000)]
+    words = pa.table({"key": pa.array(range(len(spelled))), "word": pa.array(spelled, pa.binary())})
+    assert _peak_bytes(lambda: language_model._distinct(words)) < 64 << 20
+    keys, n = language_model._distinct(words)
+    ((_, _, letters),) = language_model._letters(words, 1 << 30)
+    whole = [np.unique(k, return_counts=True) for k in letters.keys]
+    assert np.array_equal(keys, np.concatenate([k for k, _ in whole]))
+    assert np.array_equal(n, np.concatenate([n for _, n in whole]))
+
+
+def test_slices_of_keys_hold_whole_contexts(monkeypatch):
+    monkeypatch.setattr(language_model, "SYMBOLS_AT_ONCE", 10)
+    context = np.repeat(np.arange(6, dtype=np.uint64), [3, 25, 4, 4, 4, 1])
+    keys = context << np.uint64(language_model.CODE_BITS) | np.arange(len(context), dtype=np.uint64)
+    parts = [context[at] for at in language_model._by_context(keys)]
+    assert [sorted(set(p.tolist())) for p in parts] == [[0], [1], [2, 3], [4, 5]]
+    assert np.array_equal(np.concatenate(parts), context)
