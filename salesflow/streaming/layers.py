@@ -78,7 +78,8 @@ def write_layers(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = time.time_ns()
-        decoded = messages.decode_transactions(batch, carry=("value",)).persist()
+        # A large file would be one task's work, so its records are dealt out evenly before they are kept.
+        decoded = messages.decode_transactions(batch.hint("rebalance"), carry=("value",)).persist()
         try:
             lines = messages.sale_lines(decoded)
             silver = enrich.with_stores(enrich.with_products(lines, products), stores)

@@ -48,6 +48,30 @@ def test_a_repeated_batch_repeats_no_rows(spark, sf001, tmp_path):
     )
 
 
+def test_records_of_one_file_are_dealt_to_several_tasks(spark, tmp_path):
+    # Messages made up for the test.
+    basket = """{"transaction_id": "t", "products": [{"product_id": 1, "quantity": 1, "unit_price": 2.5}]}"""
+    records = spark.range(0, 20_000, 1, 1).select(
+        F.lit(0).alias("topic_partition"), F.col("id").alias("topic_offset"), F.current_timestamp().alias("broker_time"),
+        F.encode(F.lit(basket), "UTF-8").alias("value"),
+    )
+    stores = spark.createDataFrame([], "store_id string, store_name string, city string")
+    products = spark.createDataFrame([], "product_id string, product_name string, category string")
+    layers = Layers(spark, str(tmp_path)).create()
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    before = {name: spark.conf.get(name, None) for name in sizes}
+    try:
+        for name, size in sizes.items():
+            spark.conf.set(name, size)
+        write_layers(layers, stores, products)(records, 1)
+    finally:
+        for name, size in before.items():
+            spark.conf.unset(name) if size is None else spark.conf.set(name, size)
+    written = spark.read.parquet(f"{tmp_path}/bronze").where("batch_id = 1").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in written) == 20_000
+    assert len(written) > 1 and max(r["count"] for r in written) <= 10_000
+
+
 def test_redelivered_messages_count_once(spark, sf001):
     inp = Inputs(spark, sf001)
     once = inp.topic().dropDuplicates(["value"])
