@@ -690,9 +690,9 @@ def _spelled_words(counts: DataFrame, coder) -> DataFrame:
     parts = size // BLOCK_BYTES + 1
     words = counts.mapInArrow(uses, "key long, word binary, counted long, tuning long, use long")
     blocks = words.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("long"))
-    asked = written(_asked(blocks, parts), "letters")
-    seen = written(_context_counts(asked, parts), "letter-counts")
-    tuning, held = written(_answers(asked, seen, True), "letter-odds"), blocks.where(F.col("use") == TUNING)
+    asked = written(_asked(blocks, parts), "letters", packed=True)
+    seen = written(_context_counts(asked, parts), "letter-counts", packed=True)
+    tuning, held = written(_answers(asked, seen, True), "letter-odds", packed=True), blocks.where(F.col("use") == TUNING)
     # Weights are learned in steps through a whole block, which has but the words of few texts.
     learns = lambda found, schema: _with_odds(held, tuning, parts, found, schema, limit=1 << 31)
     model = context.broadcast(_tuned(context, learns))
@@ -738,11 +738,11 @@ def text_scores(docs: DataFrame, learns: Column) -> DataFrame:
     # Nothing stands before a text's first word, as often as there are ends.
     before = np.concatenate(([n[keys == END].sum()], by_rank))
     splits = context.broadcast((before // SPLIT_TOKENS + 1).astype(np.uint64))
-    blocks = written(text_blocks(docs, coder, parts // HELD_BACK + 1), "text-blocks")
-    contexts = written(_word_contexts(blocks, splits, parts), "word-contexts")
+    blocks = written(text_blocks(docs, coder, parts // HELD_BACK + 1), "text-blocks", packed=True)
+    contexts = written(_word_contexts(blocks, splits, parts), "word-contexts", packed=True)
     shared = context.broadcast(_shared_followers(contexts, splits))
     answers = _tuning_odds(contexts, splits, shared).groupBy("block").agg(F.collect_list(F.struct("keys", "odds")).alias("answers"))
-    tuning = written(blocks.where("block < 0").join(answers, "block"), "tuning-odds")
+    tuning = written(blocks.where("block < 0").join(answers, "block"), "tuning-odds", packed=True)
     mixer = _tuned(context, lambda found, schema: _words_with_odds(tuning, plain_odds, found, schema))
     found = _word_probabilities(contexts, splits, shared, plain_odds, context.broadcast(mixer))
     least = float(np.log10(total + kinds + 1))

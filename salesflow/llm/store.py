@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.session import new_run_folder
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet under the shared folder, read back with its schema."""
+def written(df: DataFrame, name: str, packed: bool = False) -> DataFrame:
+    """``df`` written as Parquet under the shared folder, read back with its schema.
+
+    ``packed`` rows hold a few megabytes each that are compressed already.  They are
+    stored as they are: Parquet would compress all rows of a task in one piece, in
+    buffers outside the heap that executors keep.
+    """
     spark = df.sparkSession
     path = new_run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="none" if packed else None)
     return spark.read.schema(df.schema).parquet(path)
 
 

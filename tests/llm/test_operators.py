@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -220,6 +221,20 @@ def test_contexts_of_common_words_may_lie_in_several_parts(spark, monkeypatch):
     assert np.allclose(split, scores(), rtol=1e-6)
 
 
+def test_packed_counts_are_not_compressed_again(spark, monkeypatch):
+    """Parquet would compress each task's rows in one piece, in buffers that executors keep."""
+    kept, written = {}, language_model.written
+    monkeypatch.setattr(language_model, "HELD_BACK", 2)
+    monkeypatch.setattr(language_model, "written", lambda df, name, *a, **k: kept.setdefault(name, written(df, name, *a, **k)))
+    docs = documents(spark, [" ".join(prose(i, 300)) for i in range(60)])
+    assert language_model.text_scores(docs, F.col("doc_id") < 50).count() == 60
+    packed = {"text-blocks", "word-contexts", "tuning-odds", "letters", "letter-counts", "letter-odds"}
+    for name in packed:
+        parts = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in kept[name].inputFiles()]
+        columns = [m.row_group(g).column(c) for m in parts for g in range(m.num_row_groups) for c in range(m.num_columns)]
+        assert {c.compression for c in columns} == {"UNCOMPRESSED"}, name
+
+
 def _peak_bytes(work) -> int:
     tracemalloc.start()
     try:
